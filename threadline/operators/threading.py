@@ -171,7 +171,17 @@ def flatten_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def thread_turns(clean: DataFrame, scored: DataFrame | None = None) -> DataFrame:
-    """Cleaned messages to the flat turn table of kept conversations."""
+    """Cleaned messages to the flat turn table of kept conversations.
+
+    The cleaned table is written once to the checkpoint folder, since
+    numbering, the jump table and the final join all read it.
+    """
+    spark = clean.sparkSession
+    if scored is not None:
+        scored = stage(scored, scratch_path(spark, "clean-messages"))
+        clean = scored
+    else:
+        clean = stage(clean, scratch_path(spark, "clean-messages"))
     numbered = number_conversations(find_openers(clean))
     chains = walk_reply_chains(clean, numbered)
     return conversation_turns(clean, chains, scored)
