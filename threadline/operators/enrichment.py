@@ -88,3 +88,80 @@ def entity_record(text: str | Column, gazetteer: DataFrame | list) -> Column:
         cols["company"].alias("company"),
         ent.order_numbers(text).alias("order_number"),
     )
+
+
+# -- model plug-ins -----------------------------------------------------------
+
+def _label_description(label: str) -> list[str]:
+    """Phrases describing a label: its keyword rule when it has one, and its own words."""
+    from threadline.functions.intent import INTENT_RULES
+
+    phrases = [label.lower()] + [w for w in label.lower().split() if len(w) > 2]
+    for name, keywords in INTENT_RULES:
+        if name == label:
+            phrases += keywords
+    return list(dict.fromkeys(phrases))
+
+
+def zero_shot_intent(conversations: DataFrame, labels: list[str], scorer=None) -> DataFrame:
+    """Most fitting label of each conversation's opening customer text, never 'Other'.
+
+    ``conversations`` has ``conversation_id`` and ``opener_text``. The default
+    scorer counts the label-description phrases the text contains, with ties
+    going to the earlier label; ``scorer(texts: pd.Series, labels) -> pd.Series``
+    plugs in a model and runs in Arrow batches.
+    """
+    if not labels:
+        raise ValueError("at least one label is needed")
+    text = F.lower(F.coalesce(F.col("opener_text"), F.lit("")))
+    if scorer is None:
+        candidates = []
+        for i, label in enumerate(labels):
+            score = sum((F.when(text.contains(p), F.lit(1)).otherwise(F.lit(0)) for p in _label_description(label)),
+                        F.lit(0))
+            candidates.append(F.struct(score.alias("s"), F.lit(-i).alias("o"), F.lit(label).alias("label")))
+        best = F.greatest(*candidates)["label"] if len(candidates) > 1 else candidates[0]["label"]
+        return conversations.select("conversation_id", "opener_text", best.alias("intent"))
+
+    import pandas as pd
+
+    label_list = list(labels)
+
+    @F.pandas_udf("string")
+    def pick(texts: pd.Series) -> pd.Series:
+        chosen = pd.Series(scorer(texts.fillna(""), label_list), index=texts.index)
+        return chosen.where(chosen.isin(label_list), label_list[0])
+
+    return conversations.select("conversation_id", "opener_text", pick(F.col("opener_text")).alias("intent"))
+
+
+ENTITY_LISTS = ["location", "company", "product", "money", "date"]
+MODEL_LABEL_TARGETS = {"GPE": "location", "LOC": "location", "ORG": "company",
+                       "MONEY": "money", "DATE": "date", "PRODUCT": "product"}
+
+
+def model_entity_tagging(texts: DataFrame, model) -> DataFrame:
+    """Entity lists from a caller's model ``model(texts: pd.Series) -> list of [(span, label)]``.
+
+    Runs in Arrow batches; labels map to the five lists, other labels are
+    dropped, each list keeps distinct spans found in the text in first-seen order.
+    """
+    import pandas as pd
+
+    out_type = "struct<" + ",".join(f"{k}:array<string>" for k in ENTITY_LISTS) + ">"
+
+    @F.pandas_udf(out_type)
+    def tag(batch: pd.Series) -> pd.DataFrame:
+        found = model(batch.fillna(""))
+        rows = []
+        for text, spans in zip(batch.fillna(""), found):
+            lists = {k: [] for k in ENTITY_LISTS}
+            for span, label in spans or []:
+                key = MODEL_LABEL_TARGETS.get(label)
+                if key and span and span in text and span not in lists[key]:
+                    lists[key].append(span)
+            rows.append(lists)
+        return pd.DataFrame(rows, columns=ENTITY_LISTS)
+
+    return texts.select("conversation_id", tag(F.col("full_text")).alias("_e")).select(
+        "conversation_id", *[F.col(f"_e.{k}").alias(k) for k in ENTITY_LISTS])

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.functions import text as tx
-from threadline.operators import cleaning, enrichment, features, threading
+from threadline.functions.intent import INTENT_LABELS
+from threadline.operators import cleaning, enrichment, features, generation, reports, rollups, segments, threading
+from threadline.operators import topics as topic_ops
+from threadline.operators import vectors
+from threadline.session import scratch_path, stage
 from threadline.sources.tables import read_input
 
 
@@ -152,3 +156,217 @@ def extract_entities(spark: SparkSession, root: str) -> DataFrame:
 def conversation_features(spark: SparkSession, root: str) -> DataFrame:
     gazetteer = enrichment.load_gazetteer(read_input(spark, root, "entity_gazetteer"))
     return features.conversation_features(scored_turns(spark, root), gazetteer)
+
+
+def features_table(spark: SparkSession, root: str) -> DataFrame:
+    """Conversation features, written once to the checkpoint folder and read back."""
+    return stage(conversation_features(spark, root), scratch_path(spark, "conversation-features"))
+
+
+# -- roll-ups -----------------------------------------------------------------
+
+def customer_features(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.customer_features(features_table(spark, root))
+
+
+def agent_features(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.agent_features(features_table(spark, root))
+
+
+def refund_requests(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.refund_requests(features_table(spark, root))
+
+
+def resolution_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.resolution_rate(features_table(spark, root))
+
+
+def escalation_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.escalation_rate(features_table(spark, root))
+
+
+def agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.agent_leaderboard(rollups.agent_features(features_table(spark, root)))
+
+
+def intent_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.intent_stats(features_table(spark, root))
+
+
+def approx_response_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.approx_response_time_quantiles(features_table(spark, root))
+
+
+def approx_distinct_customers_per_agent(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.approx_distinct_customers_per_agent(features_table(spark, root))
+
+
+def weekly_agent_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.weekly_agent_scorecard(features_table(spark, root))
+
+
+# -- reports ------------------------------------------------------------------
+
+def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.overview_kpis(features_table(spark, root))
+
+
+def intent_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.intent_distribution(features_table(spark, root))
+
+
+def conversation_sentiment_view(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversation_sentiment_view(features_table(spark, root))
+
+
+def sentiment_by_intent(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sentiment_by_intent(features_table(spark, root))
+
+
+def weekly_intent_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_intent_trend(features_table(spark, root))
+
+
+def improvement_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.improvement_histogram(features_table(spark, root))
+
+
+def ending_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ending_outcomes(features_table(spark, root))
+
+
+def sentiment_stages(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sentiment_stages(features_table(spark, root))
+
+
+def product_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_sentiment(features_table(spark, root))
+
+
+def intent_product_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.intent_product_matrix(features_table(spark, root))
+
+
+def distinct_intents(spark: SparkSession, root: str) -> DataFrame:
+    return reports.distinct_intents(features_table(spark, root))
+
+
+# Explorer filter used by the named job: refund and cancellation conversations
+# of customers whose id ends in 7.
+EXPLORER_INTENTS = ["Refund", "Cancellation"]
+EXPLORER_PATTERN = "7$"
+
+
+def filter_conversations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.filter_conversations(features_table(spark, root), EXPLORER_INTENTS, EXPLORER_PATTERN)
+
+
+def conversation_detail(spark: SparkSession, root: str, conversation_id: int | None = None) -> DataFrame:
+    """Detail of ``conversation_id``, by default the longest conversation (lowest id on ties)."""
+    cf = features_table(spark, root)
+    if conversation_id is None:
+        row = cf.orderBy(F.col("num_messages").desc(), "conversation_id").select("conversation_id").first()
+        conversation_id = row[0] if row else -1
+    turns = thread_turns(spark, root)
+    return reports.conversation_detail(cf, turns, conversation_id)
+
+
+# -- segments -----------------------------------------------------------------
+
+def customers_table(spark: SparkSession, root: str) -> DataFrame:
+    return stage(rollups.customer_features(features_table(spark, root)), scratch_path(spark, "customer-features"))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    return segments.standardize_features(customers_table(spark, root))
+
+
+def fit_segments(spark: SparkSession, root: str) -> DataFrame:
+    z = stage(segments.standardize_features(customers_table(spark, root)), scratch_path(spark, "z-features"))
+    return segments.fit_segments(z).assignments
+
+
+def segments_table(spark: SparkSession, root: str) -> DataFrame:
+    segmented, _ = segments.customer_segments(customers_table(spark, root))
+    return stage(segmented, scratch_path(spark, "customer-segments"))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments_table(spark, root)
+
+
+def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return segments.segment_profiles(segments_table(spark, root))
+
+
+def name_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.name_segments(segments.segment_profiles(segments_table(spark, root)))
+
+
+def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_sizes(segments_table(spark, root))
+
+
+def customer_segment_view(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_segment_view(segments_table(spark, root))
+
+
+def segment_intent_mix(spark: SparkSession, root: str) -> DataFrame:
+    cf = features_table(spark, root)
+    segmented, _ = segments.customer_segments(stage(rollups.customer_features(cf),
+                                                    scratch_path(spark, "customer-features")))
+    return reports.segment_intent_mix(segmented, cf)
+
+
+# -- vectors, topics, retrieval ------------------------------------------------
+
+def embed_texts(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.embed_texts(features_table(spark, root))
+
+
+def build_vector_table(spark: SparkSession, root: str) -> DataFrame:
+    table = stage(vectors.vector_table(features_table(spark, root)), scratch_path(spark, "vectors"))
+    vectors.check_unit_length(table)
+    return table
+
+
+def topics_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    cf = features_table(spark, root)
+    return cf, stage(topic_ops.discover_topics(cf), scratch_path(spark, "topics"))
+
+
+def discover_topics(spark: SparkSession, root: str) -> DataFrame:
+    return topics_table(spark, root)[1]
+
+
+def topic_keywords(spark: SparkSession, root: str) -> DataFrame:
+    cf, topics = topics_table(spark, root)
+    return topic_ops.topic_keywords(cf, topics)
+
+
+def top_topics(spark: SparkSession, root: str) -> DataFrame:
+    cf, topics = topics_table(spark, root)
+    return topic_ops.top_topics(topics, topic_ops.topic_keywords(cf, topics))
+
+
+def retrieve_top_k(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.retrieve_top_k(read_input(spark, root, "questions"), features_table(spark, root))
+
+
+def zero_shot_intent(spark: SparkSession, root: str) -> DataFrame:
+    openers = features.conversation_intent(thread_turns(spark, root)).select("conversation_id", "opener_text")
+    return enrichment.zero_shot_intent(openers, INTENT_LABELS)
+
+
+# -- summaries ----------------------------------------------------------------
+
+def format_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    return generation.format_transcripts(thread_turns(spark, root))
+
+
+def parse_summary_replies(spark: SparkSession, root: str) -> DataFrame:
+    return generation.parse_summary_replies(read_input(spark, root, "summary_replies"))
+
+
+def summarize_conversations(spark: SparkSession, root: str) -> DataFrame:
+    return generation.summarize_conversations(read_input(spark, root, "summary_replies"), thread_turns(spark, root))
