@@ -7,12 +7,16 @@ and patterns, so every message is scored inside its own row with no shuffle.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.functions import entities as ent
 from threadline.functions.intent import keyword_intent as intent_expr
 from threadline.functions.sentiment import lexicon_literal, sentiment_score
+from threadline.session import ship_by_value
+
+ship_by_value(__name__)
 
 # Upper bounds for rule tables compiled into expressions.
 MAX_LEXICON_TERMS = 50_000
@@ -123,8 +127,6 @@ def zero_shot_intent(conversations: DataFrame, labels: list[str], scorer=None) -
         best = F.greatest(*candidates)["label"] if len(candidates) > 1 else candidates[0]["label"]
         return conversations.select("conversation_id", "opener_text", best.alias("intent"))
 
-    import pandas as pd
-
     label_list = list(labels)
 
     @F.pandas_udf("string")
@@ -146,8 +148,6 @@ def model_entity_tagging(texts: DataFrame, model) -> DataFrame:
     Runs in Arrow batches; labels map to the five lists, other labels are
     dropped, each list keeps distinct spans found in the text in first-seen order.
     """
-    import pandas as pd
-
     out_type = "struct<" + ",".join(f"{k}:array<string>" for k in ENTITY_LISTS) + ">"
 
     @F.pandas_udf(out_type)

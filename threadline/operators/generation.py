@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadline.session import scratch_path, stage
+from threadline.session import local_path, scratch_path, ship_by_value, stage
+
+ship_by_value(__name__)
 
 Generator = Callable[[str, int], str]
 
@@ -85,7 +87,7 @@ def generate_text(prompts: DataFrame, generator: Generator, max_tokens: int = DE
     spark = prompts.sparkSession
     cache = cache_dir or scratch_path(spark, "generated")
     calls = prompts.select("prompt_id", "prompt").repartition(max_concurrency, "prompt_id") \
-        .mapInPandas(_cached_call(cache, generator, max_tokens), _REPLY_SCHEMA)
+        .mapInPandas(_cached_call(local_path(cache), generator, max_tokens), _REPLY_SCHEMA)
     return stage(calls, cache + "-table")
 
 

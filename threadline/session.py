@@ -55,6 +55,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def local_path(path: str) -> str:
+    """An OS path for Python file access to ``path``.
+
+    Python workers read and write such folders directly (the reply cache of
+    generation, the ordered export files of incremental loads), so the
+    folder must be mounted at the same place on every executor. Plain paths
+    and ``file:`` URIs qualify; other schemes are refused.
+    """
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is not a mounted folder that Python workers can open")
+    return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value, so Python workers need not import it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader of it.
 
