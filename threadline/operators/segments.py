@@ -8,6 +8,7 @@ Profiles and names are computed over the k segment rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +22,8 @@ from threadline.schemas import SEGMENT_FEATURES
 MAX_SEGMENTS = 4
 RESTARTS = 10
 MAX_ITERATIONS = 100
+CONVERGENCE_TOL = 1e-9
+PARALLEL_RESTARTS = 5
 
 REFUND_SEEKERS = "Refund Seekers"
 HIGH_COMPLAINT = "High Complaint Customers"
@@ -81,14 +84,17 @@ def fit_segments(z: DataFrame, k: int | None = None, restarts: int = RESTARTS, s
     else:
         vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(z) \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        best = None
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=MAX_ITERATIONS, tol=0.0,
+        def fit_one(r: int):
+            model = KMeans(k=k, seed=seed + r, maxIter=MAX_ITERATIONS, tol=CONVERGENCE_TOL,
                            featuresCol="features", predictionCol="segment").fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        assigned = best[1].transform(vectors).select("customer_id", *zcols, F.col("segment").cast("int"))
+            return model.summary.trainingCost, r, model
+
+        # Restarts are independent Spark jobs; submitting them from a few
+        # driver threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=min(restarts, PARALLEL_RESTARTS)) as pool:
+            fits = list(pool.map(fit_one, range(restarts)))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        assigned = best[2].transform(vectors).select("customer_id", *zcols, F.col("segment").cast("int"))
         # Compact to the segment numbers actually used (at most k rows).
         used = assigned.select("segment").distinct()
         dense = used.select("segment", (F.row_number().over(Window.orderBy("segment")) - 1).alias("_dense"))
