@@ -45,9 +45,10 @@ def drop_deleted(messages: DataFrame) -> DataFrame:
     return messages.where(~tx.is_missing_text("text") & ~tx.is_deleted_marker("text"))
 
 
-def normalize_messages(messages: DataFrame) -> DataFrame:
+def normalize_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed columns plus ``clean_text``: parsed time, boolean flag."""
     return messages.select(
+        *(keep or []),
         "tweet_id",
         "author_id",
         tx.normalize_inbound("inbound").alias("inbound"),
@@ -67,32 +68,38 @@ def clean_messages(tweets: DataFrame) -> DataFrame:
 
 
 def classify_rows(tweets: DataFrame) -> DataFrame:
-    """Every export row with the first reason cleaning rejects it, or null if kept.
+    """Every export row, normalized, with the first reason cleaning rejects it (null if kept).
 
     The first copy of each id is found with a partially aggregated
     ``min(row_seq)`` and joined back, which adaptive execution can split when
-    one id is very hot.
+    one id is very hot. Kept rows carry exactly the ``clean_messages`` columns.
     """
     first_seq = (
         tweets.where(F.col("tweet_id").isNotNull())
         .groupBy("tweet_id").agg(F.min("row_seq").alias("_first_seq"))
     )
-    rows = tweets.join(first_seq, "tweet_id", "left")
-    cleaned = tx.clean_text("text")
+    rows = normalize_messages(tweets.join(first_seq, "tweet_id", "left")
+                              .withColumn("_later", F.col("row_seq") > F.col("_first_seq")), keep=["_later"])
     reason = (
         F.when(F.col("tweet_id").isNull(), F.lit("null_id"))
-        .when(F.col("row_seq") > F.col("_first_seq"), F.lit("later_copy"))
+        .when(F.col("_later"), F.lit("later_copy"))
         .when(tx.is_missing_text("text"), F.lit("missing_text"))
         .when(tx.is_deleted_marker("text"), F.lit("deleted_marker"))
-        .when(F.length(cleaned) == 0, F.lit("empty_after_cleaning"))
+        .when(F.length("clean_text") == 0, F.lit("empty_after_cleaning"))
     )
-    return rows.withColumn("reason", reason).drop("_first_seq")
+    return rows.withColumn("reason", reason).drop("_later")
+
+
+def kept_rows(classified: DataFrame) -> DataFrame:
+    """The cleaned messages among classified rows."""
+    return classified.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The rejected rows among classified rows, with their reason."""
+    return classified.where(F.col("reason").isNotNull()).select("row_seq", "tweet_id", "reason", "text")
 
 
 def quarantine_rejected_messages(tweets: DataFrame) -> DataFrame:
     """Every rejected export row with its first reason; none is lost silently."""
-    return (
-        classify_rows(tweets)
-        .where(F.col("reason").isNotNull())
-        .select("row_seq", "tweet_id", "reason", "text")
-    )
+    return rejected_rows(classify_rows(tweets))

@@ -84,6 +84,7 @@ def fit_segments(z: DataFrame, k: int | None = None, restarts: int = RESTARTS, s
     else:
         vectors = VectorAssembler(inputCols=zcols, outputCol="features").transform(z) \
             .persist(StorageLevel.MEMORY_AND_DISK)
+
         def fit_one(r: int):
             model = KMeans(k=k, seed=seed + r, maxIter=MAX_ITERATIONS, tol=CONVERGENCE_TOL,
                            featuresCol="features", predictionCol="segment").fit(vectors)

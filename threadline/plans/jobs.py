@@ -369,4 +369,7 @@ def parse_summary_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summarize_conversations(spark: SparkSession, root: str) -> DataFrame:
-    return generation.summarize_conversations(read_input(spark, root, "summary_replies"), thread_turns(spark, root))
+    """Parsed summaries joined to their conversations, written once as the summaries table."""
+    summaries = generation.summarize_conversations(read_input(spark, root, "summary_replies"),
+                                                   thread_turns(spark, root))
+    return stage(summaries, scratch_path(spark, "summaries"))
