@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from threadline.functions import text as tx
-from threadline.operators import cleaning, enrichment, features, reports, rollups, threading
+from threadline.operators import cleaning, enrichment, features, reports, rollups, service, threading
 from threadline.operators import cleaning_sql as C
 from threadline.operators import features_sql as FS
 from threadline.operators import rollups_sql as R
@@ -118,6 +118,13 @@ def test_threading(prepared):
     check(p, p.turns, FS.SCORED_TURNS_SQL)
 
 
+def test_service_levels(prepared):
+    p = prepared
+    openers = threading.find_openers(p.clean)
+    check(p, service.unanswered_openers_weekly(openers, p.chains), FS.UNANSWERED_OPENERS_WEEKLY_SQL)
+    check(p, service.agent_handovers(p.turns), FS.AGENT_HANDOVERS_SQL)
+
+
 def test_conversation_parts(prepared):
     p, t = prepared, prepared.turns
     check(p, features.conversation_text(t), FS.CONVERSATION_TEXT_SQL)

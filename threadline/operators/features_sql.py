@@ -203,3 +203,20 @@ conversation_features AS (
 
 def over_features(select: str) -> str:
     return "WITH RECURSIVE " + FEATURES_CTE + "\n" + select
+
+
+UNANSWERED_OPENERS_WEEKLY_SQL = "WITH RECURSIVE " + THREAD_CTE + """
+SELECT week_start, openers, unanswered, unanswered / openers AS unanswered_share FROM (
+  SELECT CAST(date_trunc('week', o.created_at) AS DATE) AS week_start, count(*) AS openers,
+    count(*) FILTER (WHERE n.conversation_id NOT IN (SELECT conversation_id FROM chains WHERE turn_index = 1))
+      AS unanswered
+  FROM numbered n JOIN openers o ON o.tweet_id = n.tweet_id
+  WHERE o.created_at IS NOT NULL GROUP BY 1)"""
+
+AGENT_HANDOVERS_SQL = "WITH RECURSIVE " + THREAD_CTE + """
+SELECT agent_id, count(*) AS conversations, count(*) FILTER (WHERE handles > 1) AS handed_over,
+  count(*) FILTER (WHERE handles > 1) / count(*) AS handover_rate
+FROM (SELECT conversation_id, (list(author_id ORDER BY turn_index))[1] AS agent_id,
+        count(DISTINCT author_id) AS handles
+      FROM turns WHERE speaker = 'agent' GROUP BY conversation_id)
+GROUP BY agent_id"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadline.functions import text as tx
 from threadline.functions.intent import INTENT_LABELS
-from threadline.operators import cleaning, enrichment, features, generation, reports, rollups, segments, threading
+from threadline.operators import cleaning, enrichment, features, generation, reports, rollups, segments, service, threading
 from threadline.operators import topics as topic_ops
 from threadline.operators import vectors
 from threadline.session import scratch_path, stage
@@ -373,3 +373,16 @@ def summarize_conversations(spark: SparkSession, root: str) -> DataFrame:
     summaries = generation.summarize_conversations(read_input(spark, root, "summary_replies"),
                                                    thread_turns(spark, root))
     return stage(summaries, scratch_path(spark, "summaries"))
+
+
+# -- service levels -----------------------------------------------------------
+
+def unanswered_openers_weekly(spark: SparkSession, root: str) -> DataFrame:
+    clean = stage(clean_messages(spark, root), scratch_path(spark, "clean-messages"))
+    openers = threading.find_openers(clean)
+    chains = threading.walk_reply_chains(clean, threading.number_conversations(openers))
+    return service.unanswered_openers_weekly(openers, chains)
+
+
+def agent_handovers(spark: SparkSession, root: str) -> DataFrame:
+    return service.agent_handovers(thread_turns(spark, root))
