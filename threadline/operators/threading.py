@@ -27,12 +27,6 @@ from threadline.session import scratch_path, stage
 MAX_ROUNDS = 64  # 2**64 steps: more than any chain of 64-bit ids can need
 
 
-def with_links(messages: DataFrame) -> DataFrame:
-    """Adds ``reply_id`` and ``parent_id``: the first id of each link column."""
-    return messages.withColumn("reply_id", first_link_id("response_tweet_id")) \
-        .withColumn("parent_id", first_link_id("in_response_to_tweet_id"))
-
-
 def find_openers(clean: DataFrame) -> DataFrame:
     """Inbound messages with no parent id (a missing parent does not count)."""
     return (
