@@ -8,6 +8,9 @@ DataFrame. They chain the operators the same way the whole batch job does.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,43 @@ from threadline.session import scratch_path, stage
 from threadline.sources.tables import read_input
 
 
+# -- staged intermediate tables ---------------------------------------------
+#
+# Jobs over the same input folder share their written intermediate tables
+# (cleaned messages, turns, features, customers, segments, topics) within a
+# session. A table is reused only while the input files it was derived from
+# keep their size and modification time.
+
+_STAGED: dict[tuple, DataFrame] = {}
+
+_INPUT_FILES = ["tweets", "sentiment_lexicon", "entity_gazetteer"]
+
+
+def _fingerprint(root: str) -> tuple | None:
+    try:
+        stats = [os.stat(os.path.join(root, f"{name}.parquet")) for name in _INPUT_FILES]
+    except OSError:
+        return None
+    return tuple((s.st_size, s.st_mtime_ns) for s in stats)
+
+
+def _staged(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written once under the checkpoint folder, reused while the inputs are unchanged."""
+    fp = _fingerprint(root)
+    key = (id(spark), os.path.abspath(root), name, fp)
+    if fp is not None and key in _STAGED:
+        return _STAGED[key]
+    table = stage(build(), scratch_path(spark, name))
+    if fp is not None:
+        _STAGED[key] = table
+    return table
+
+
+def forget_staged() -> None:
+    """Drops the reuse of staged tables (the written files stay in the checkpoint folder)."""
+    _STAGED.clear()
+
+
 # -- cleaning -----------------------------------------------------------------
 
 def tweets(spark: SparkSession, root: str) -> DataFrame:
@@ -78,18 +118,29 @@ def number_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walk_reply_chains(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_messages(spark, root)
+    clean = scored_clean(spark, root)
     numbered = threading.number_conversations(threading.find_openers(clean))
     return threading.walk_reply_chains(clean, numbered)
 
 
-def thread_turns(spark: SparkSession, root: str, scored: bool = False) -> DataFrame:
-    clean = clean_messages(spark, root)
-    scores = None
-    if scored:
+def scored_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned messages with their sentiment, written once."""
+    def build() -> DataFrame:
         lexicon = enrichment.load_lexicon(read_input(spark, root, "sentiment_lexicon"))
-        scores = clean.withColumn("sentiment", enrichment.sentiment_column("clean_text", lexicon))
-    return threading.thread_turns(clean, scores)
+        return clean_messages(spark, root).withColumn(
+            "sentiment", enrichment.sentiment_column("clean_text", lexicon))
+    return _staged(spark, root, "scored-clean", build)
+
+
+def thread_turns(spark: SparkSession, root: str, scored: bool = False) -> DataFrame:
+    """Flat turns of every kept conversation (with turn sentiment when ``scored``), written once."""
+    def build() -> DataFrame:
+        clean = scored_clean(spark, root)
+        numbered = threading.number_conversations(threading.find_openers(clean))
+        chains = threading.walk_reply_chains(clean, numbered)
+        return threading.conversation_turns(clean, chains, clean)
+    turns = _staged(spark, root, "scored-turns", build)
+    return turns if scored else turns.drop("sentiment")
 
 
 def thread_conversations(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +211,7 @@ def conversation_features(spark: SparkSession, root: str) -> DataFrame:
 
 def features_table(spark: SparkSession, root: str) -> DataFrame:
     """Conversation features, written once to the checkpoint folder and read back."""
-    return stage(conversation_features(spark, root), scratch_path(spark, "conversation-features"))
+    return _staged(spark, root, "conversation-features", lambda: conversation_features(spark, root))
 
 
 # -- roll-ups -----------------------------------------------------------------
@@ -274,7 +325,7 @@ def conversation_detail(spark: SparkSession, root: str, conversation_id: int | N
 # -- segments -----------------------------------------------------------------
 
 def customers_table(spark: SparkSession, root: str) -> DataFrame:
-    return stage(rollups.customer_features(features_table(spark, root)), scratch_path(spark, "customer-features"))
+    return _staged(spark, root, "customer-features", lambda: rollups.customer_features(features_table(spark, root)))
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -287,8 +338,8 @@ def fit_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segments_table(spark: SparkSession, root: str) -> DataFrame:
-    segmented, _ = segments.customer_segments(customers_table(spark, root))
-    return stage(segmented, scratch_path(spark, "customer-segments"))
+    return _staged(spark, root, "customer-segments",
+                   lambda: segments.customer_segments(customers_table(spark, root))[0])
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -312,10 +363,7 @@ def customer_segment_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_intent_mix(spark: SparkSession, root: str) -> DataFrame:
-    cf = features_table(spark, root)
-    segmented, _ = segments.customer_segments(stage(rollups.customer_features(cf),
-                                                    scratch_path(spark, "customer-features")))
-    return reports.segment_intent_mix(segmented, cf)
+    return reports.segment_intent_mix(segments_table(spark, root), features_table(spark, root))
 
 
 # -- vectors, topics, retrieval ------------------------------------------------
@@ -332,7 +380,7 @@ def build_vector_table(spark: SparkSession, root: str) -> DataFrame:
 
 def topics_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     cf = features_table(spark, root)
-    return cf, stage(topic_ops.discover_topics(cf), scratch_path(spark, "topics"))
+    return cf, _staged(spark, root, "topics", lambda: topic_ops.discover_topics(cf))
 
 
 def discover_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -378,7 +426,7 @@ def summarize_conversations(spark: SparkSession, root: str) -> DataFrame:
 # -- service levels -----------------------------------------------------------
 
 def unanswered_openers_weekly(spark: SparkSession, root: str) -> DataFrame:
-    clean = stage(clean_messages(spark, root), scratch_path(spark, "clean-messages"))
+    clean = scored_clean(spark, root)
     openers = threading.find_openers(clean)
     chains = threading.walk_reply_chains(clean, threading.number_conversations(openers))
     return service.unanswered_openers_weekly(openers, chains)
