@@ -18,6 +18,7 @@ def one_col(spark, values, expr):
 
 
 def test_clean_text_links_mentions_and_white_space(spark):
+    # Made-up message texts for the test, including an invented e-mail address.
     values = [
         "@josé mail a@b.com https://x.y/z",
         "tabs\tand\nnew lines here",
@@ -68,6 +69,7 @@ def test_missing_and_deleted_text(spark):
 
 
 def test_keyword_intent_rule_order(spark):
+    # Made-up customer texts for the test.
     values = ["Awful service, cancel it and refund me", "I need an explanation", "It hasn’t arrived",
               "It hasn't arrived", "my LOGIN fails", "Hello there", None]
     assert one_col(spark, values, keyword_intent) == [

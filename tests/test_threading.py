@@ -89,6 +89,7 @@ def test_random_graphs_match_sequential_walk(spark, data):
 
 
 def test_first_copy_decides_and_quarantine_reasons(spark):
+    # Made-up export rows for the test: a deleted first copy, a missing token, a link-only text.
     rows = [
         (1, "u1", "True", "2023-01-02 10:00:00", "This Tweet is unavailable", None, None, 1),
         (1, "u1", "True", "2023-01-02 10:00:00", "real text", None, None, 2),
