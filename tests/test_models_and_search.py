@@ -110,7 +110,7 @@ def test_retrieval_matches_brute_force(spark):
     corpus = [(r.conversation_id, r.full_text.lower().split()) for r in cf.collect()]
     expected = {}
     for qid, text, k in [(1, "my parcel is late", 5), (2, "refund", 2), (5, "zzz unknown", 4), (7, "order", 100)]:
-        scored = sorted(((-vectors.cosine_reference(text.split(), words), cid) for cid, words in corpus))
+        scored = sorted(((-vectors.word_count_cosine(text.split(), words), cid) for cid, words in corpus))
         expected[qid] = [(i + 1, cid) for i, (_, cid) in enumerate(scored[:k])]
     assert {k: sorted(v) for k, v in got.items()} == expected
 

@@ -114,7 +114,7 @@ def test_known_products_append(spark):
 LEXICON = {"good": 1.9, "bad": -2.5, "great": 3.1, "helpful": 2.2, "don't": -0.8, "hate": -2.7, "slow": -1.5}
 
 
-def reference_score(text, lexicon):
+def rule_loop_score(text, lexicon):
     """The scoring rules written as a plain loop over tokens."""
     tokens = regex.findall(r"[\p{L}\p{Nd}']+", text or "")
     low = [t.lower() for t in tokens]
@@ -149,4 +149,4 @@ def reference_score(text, lexicon):
 def test_sentiment_matches_rules(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(sentiment_score(F.col("t"), lexicon_literal(LEXICON))).first()[0]
-    assert got == pytest.approx(reference_score(text, LEXICON), abs=1e-4)
+    assert got == pytest.approx(rule_loop_score(text, LEXICON), abs=1e-4)

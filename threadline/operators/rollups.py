@@ -1,8 +1,8 @@
 """Roll-ups of the conversation feature table to customers, agents and intents.
 
-Every roll-up is one partially aggregated ``groupBy``: the reference's
-merges of per-key sub-results become conditional aggregates in the same
-pass, so a support handle that owns a large share of conversations is
+Every roll-up is one partially aggregated ``groupBy``: per-key sub-results
+(refund counts, resolution and escalation shares) are conditional aggregates
+in the same pass, so a support handle that owns a large share of conversations is
 combined map-side before the shuffle. Rankings run over the aggregated
 rows only (agents, intents), never over conversations.
 """
