@@ -150,3 +150,13 @@ def test_sentiment_matches_rules(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(sentiment_score(F.col("t"), lexicon_literal(LEXICON))).first()[0]
     assert got == pytest.approx(rule_loop_score(text, LEXICON), abs=1e-4)
+
+
+def test_lexicon_table_finds_every_term(spark):
+    # Made-up terms for the test, with non-ASCII and apostrophes.
+    entries = {f"w{i}": float(i % 7) - 3 for i in range(300)}
+    entries.update({"naïve": 1.5, "don't": -0.8, "日本": 2.0})
+    table = lexicon_literal(entries)
+    df = spark.createDataFrame([(k,) for k in entries] + [("absent",)], "w string")
+    got = {r.w: r.v for r in df.select("w", table.lookup(F.col("w")).alias("v")).collect()}
+    assert all(got[k] == v for k, v in entries.items()) and got["absent"] is None

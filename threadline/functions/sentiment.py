@@ -16,6 +16,7 @@ summed as decimals, so the result never depends on evaluation order.
 
 from __future__ import annotations
 
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,14 +44,49 @@ def _is_negation(word: Column) -> Column:
     return F.coalesce(word.isin(NEGATION_WORDS) | word.endswith("n't"), F.lit(False))
 
 
-def sentiment_score(text: str | Column, lexicon: Column) -> Column:
-    """Compound score of ``text`` given ``lexicon``, a map<string,double> column."""
+# Terms per hash bucket of the lexicon table; a lookup scans one bucket.
+LEXICON_BUCKET_SIZE = 8
+_XXHASH_SEED = 42  # the seed of Spark's xxhash64
+
+
+class LexiconTable:
+    """A word-valence lexicon as a literal hash table: an array of small maps.
+
+    A map literal is searched key by key, so a lexicon of thousands of terms
+    would cost thousands of comparisons per token. Terms are spread over
+    buckets by ``xxhash64(term) mod buckets`` (computed here with the same
+    hash Spark uses), and a lookup reads one bucket of a few terms.
+    """
+
+    def __init__(self, entries: dict[str, float]):
+        self.buckets = max(1, -(-len(entries) // LEXICON_BUCKET_SIZE))
+        groups: list[dict[str, float]] = [{} for _ in range(self.buckets)]
+        for term, valence in entries.items():
+            groups[self.bucket_of(term)][term] = float(valence)
+        self.table = F.array(*[
+            F.map_from_arrays(F.lit(sorted(g)).cast("array<string>"),
+                              F.lit([g[t] for t in sorted(g)]).cast("array<double>"))
+            for g in groups
+        ])
+
+    def bucket_of(self, term: str) -> int:
+        h = xxhash.xxh64_intdigest(term.encode("utf-8"), seed=_XXHASH_SEED)
+        signed = h - (1 << 64) if h >= (1 << 63) else h
+        return signed % self.buckets
+
+    def lookup(self, word: Column) -> Column:
+        bucket = F.pmod(F.xxhash64(word), F.lit(self.buckets)).cast("int") + 1
+        return F.try_element_at(F.try_element_at(self.table, bucket), word)
+
+
+def sentiment_score(text: str | Column, lexicon: LexiconTable) -> Column:
+    """Compound score of ``text`` given a lexicon table."""
     t = F.col(text) if isinstance(text, str) else text
     items = F.transform(
         F.regexp_extract_all(F.coalesce(t, F.lit("")), F.lit(TOKEN_PATTERN), 0),
         lambda tok: F.struct(
             F.lower(tok).alias("low"),
-            F.try_element_at(lexicon, F.lower(tok)).cast(_DEC).alias("v"),
+            lexicon.lookup(F.lower(tok)).cast(_DEC).alias("v"),
             tok.rlike(ALL_CAPS_TOKEN).alias("caps"),
         ),
     )
@@ -95,8 +131,6 @@ def sentiment_score(text: str | Column, lexicon: Column) -> Column:
     return F.aggregate(items, init, step, finish)
 
 
-def lexicon_literal(entries: dict[str, float]) -> Column:
-    """A map literal of a bounded lexicon."""
-    keys = sorted(entries)
-    return F.map_from_arrays(F.lit(keys).cast("array<string>"),
-                             F.lit([float(entries[k]) for k in keys]).cast("array<double>"))
+def lexicon_literal(entries: dict[str, float]) -> LexiconTable:
+    """The literal hash table of a bounded lexicon."""
+    return LexiconTable(entries)
