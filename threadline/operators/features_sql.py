@@ -123,6 +123,10 @@ WALK_REPLY_CHAINS_SQL = (
     "WITH RECURSIVE " + THREAD_CTE + "\nSELECT conversation_id, CAST(turn_index AS INTEGER) AS turn_index, tweet_id FROM chains"
 )
 
+READ_CONVERSATIONS_SQL = "WITH RECURSIVE " + THREAD_CTE + """
+SELECT conversation_id, CAST(turn_index AS INTEGER) AS turn_index, tweet_id, speaker, author_id, text, created_at
+FROM turns"""
+
 CONVERSATION_TEXT_SQL = "WITH RECURSIVE " + THREAD_CTE + """
 SELECT conversation_id, string_agg(text, ' ' ORDER BY turn_index) AS full_text FROM turns GROUP BY conversation_id"""
 
