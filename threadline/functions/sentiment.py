@@ -49,25 +49,44 @@ LEXICON_BUCKET_SIZE = 8
 _XXHASH_SEED = 42  # the seed of Spark's xxhash64
 
 
+_SEPARATOR = "\u0001"  # never part of a term: terms are runs of letters, digits and apostrophes
+
+
+def _array_literal(items: list[str], element_type: str) -> Column:
+    """An array literal built from one joined string, so a large array is one literal, not one per item."""
+    if not items:
+        return F.array().cast(f"array<{element_type}>")
+    return F.split(F.lit(_SEPARATOR.join(items)), _SEPARATOR).cast(f"array<{element_type}>")
+
+
 class LexiconTable:
-    """A word-valence lexicon as a literal hash table: an array of small maps.
+    """A word-valence lexicon as a literal hash table.
 
     A map literal is searched key by key, so a lexicon of thousands of terms
-    would cost thousands of comparisons per token. Terms are spread over
+    would cost thousands of comparisons per token. Terms are grouped into
     buckets by ``xxhash64(term) mod buckets`` (computed here with the same
-    hash Spark uses), and a lookup reads one bucket of a few terms.
+    hash Spark uses) and laid out as three flat literals: the terms bucket by
+    bucket, their valences, and each bucket's start. A lookup hashes the word
+    and scans only its bucket's few terms; the plan holds three literals
+    whatever the lexicon's size.
     """
 
     def __init__(self, entries: dict[str, float]):
+        # A term holding the separator could never equal a token; leaving it out keeps the layout intact.
+        entries = {t: v for t, v in entries.items() if _SEPARATOR not in t}
         self.buckets = max(1, -(-len(entries) // LEXICON_BUCKET_SIZE))
-        groups: list[dict[str, float]] = [{} for _ in range(self.buckets)]
-        for term, valence in entries.items():
-            groups[self.bucket_of(term)][term] = float(valence)
-        self.table = F.array(*[
-            F.map_from_arrays(F.lit(sorted(g)).cast("array<string>"),
-                              F.lit([g[t] for t in sorted(g)]).cast("array<double>"))
-            for g in groups
-        ])
+        groups: list[list[str]] = [[] for _ in range(self.buckets)]
+        for term in sorted(entries):
+            groups[self.bucket_of(term)].append(term)
+        terms = [t for g in groups for t in g]
+        starts, pos = [], 0
+        for g in groups:
+            starts.append(pos)
+            pos += len(g)
+        starts.append(pos)
+        self.terms = _array_literal(terms, "string")
+        self.valences = _array_literal([repr(float(entries[t])) for t in terms], "double")
+        self.starts = _array_literal([str(x) for x in starts], "int")
 
     def bucket_of(self, term: str) -> int:
         h = xxhash.xxh64_intdigest(term.encode("utf-8"), seed=_XXHASH_SEED)
@@ -75,8 +94,11 @@ class LexiconTable:
         return signed % self.buckets
 
     def lookup(self, word: Column) -> Column:
-        bucket = F.pmod(F.xxhash64(word), F.lit(self.buckets)).cast("int") + 1
-        return F.try_element_at(F.try_element_at(self.table, bucket), word)
+        b = F.pmod(F.xxhash64(word), F.lit(self.buckets)).cast("int")
+        start = F.element_at(self.starts, b + 1)
+        size = F.element_at(self.starts, b + 2) - start
+        found = F.array_position(F.slice(self.terms, start + 1, size), word).cast("int")
+        return F.when(found > 0, F.element_at(self.valences, start + found))
 
 
 def sentiment_score(text: str | Column, lexicon: LexiconTable) -> Column:
