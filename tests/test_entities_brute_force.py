@@ -92,3 +92,17 @@ def test_entities_match_brute_force(spark, data_dir, folder):
         if tuple(list(x) for x in got) != tuple(want):
             bad.append((text, got, want))
     assert not bad, bad[:3]
+
+
+def test_conversation_entity_lists_match_brute_force(spark, small_dir):
+    from threadline.plans import jobs
+
+    pairs = enrichment.load_gazetteer(read_input(spark, small_dir, "entity_gazetteer"))
+    bad = []
+    for r in jobs.conversation_features(spark, small_dir).select(
+            "full_text", "products", "locations", "order_numbers").collect():
+        names = name_spans(r.full_text, pairs)
+        want = (known(names["product"], r.full_text), names["location"], order_numbers(r.full_text))
+        if (list(r.products), list(r.locations), list(r.order_numbers)) != want:
+            bad.append((r.full_text[:80], r.products, want))
+    assert not bad, bad[:3]

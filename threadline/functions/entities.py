@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadline.functions.literals import array_literal
+
 ALNUM = r"[\p{L}\p{N}]"
 NOT_AFTER_ALNUM = rf"(?<!{ALNUM})"
 NOT_BEFORE_ALNUM = rf"(?!{ALNUM})"
@@ -88,34 +90,48 @@ def order_numbers(text: str | Column) -> Column:
     return distinct_matches(text, ORDER_NUMBER_PATTERN)
 
 
-def name_spans(text: str | Column, gazetteer: list[tuple[str, str]]) -> dict[str, Column]:
-    """Location, company and product lists from gazetteer ``(phrase, label)`` pairs."""
-    empty = F.array().cast("array<string>")
+def gazetteer_spans(text: str | Column, gazetteer: list[tuple[str, str]]) -> Column:
+    """Distinct gazetteer spans of a text, leftmost-longest, in order of first appearance."""
     pattern = gazetteer_pattern([p for p, _ in gazetteer])
+    if pattern is None:
+        return F.array().cast("array<string>")
+    return distinct_matches(text, pattern)
+
+
+def name_spans(text: str | Column, gazetteer: list[tuple[str, str]],
+               spans: Column | None = None) -> dict[str, Column]:
+    """Location, company and product lists from gazetteer ``(phrase, label)`` pairs.
+
+    ``spans`` may pass in a column already holding ``gazetteer_spans`` of the
+    text, so that the scan runs once for all three lists.
+    """
+    empty = F.array().cast("array<string>")
     targets: dict[str, set[str]] = {"location": set(), "company": set(), "product": set()}
     for phrase, label in gazetteer:
         target = LABEL_TARGETS.get(label)
         if target and phrase:
             targets[target].add(phrase)
-    if pattern is None:
-        return {k: empty for k in targets}
-    spans = distinct_matches(text, pattern)
+    spans = gazetteer_spans(text, gazetteer) if spans is None else spans
     out = {}
     for target, members in targets.items():
         if not members:
             out[target] = empty
             continue
-        allowed = F.lit(sorted(members)).cast("array<string>")
+        allowed = array_literal(sorted(members))
         out[target] = F.filter(spans, lambda s: F.array_contains(allowed, s))
     return out
 
 
+def _equals_ignoring_case(name: str):
+    return lambda x: F.lower(x) == F.lit(name)
+
+
 def with_known_products(products: Column, text: str | Column) -> Column:
     """Append known product names contained in the text and missing from the list."""
     low = F.lower(F.coalesce(_col(text), F.lit("")))
-    known = F.lit(KNOWN_PRODUCTS).cast("array<string>")
-    missing = F.filter(
-        known,
-        lambda p: low.contains(p) & ~F.exists(products, lambda x: F.lower(x) == p),
-    )
-    return F.concat(products, missing)
+    # One candidate per known name, outside any lambda, so the text is lower-cased once.
+    candidates = F.array(*[
+        F.when(low.contains(p) & ~F.exists(products, _equals_ignoring_case(p)), F.lit(p))
+        for p in KNOWN_PRODUCTS
+    ])
+    return F.concat(products, F.filter(candidates, lambda c: c.isNotNull()))

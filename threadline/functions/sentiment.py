@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadline.functions.literals import SEPARATOR, array_literal
+
 # Constants of the scoring rules.
 CAPS_BOOST = 0.733          # shift away from zero for an all-capitals word
 NEGATION_FACTOR = -0.74     # multiplier after a negation word
@@ -49,16 +51,6 @@ LEXICON_BUCKET_SIZE = 8
 _XXHASH_SEED = 42  # the seed of Spark's xxhash64
 
 
-_SEPARATOR = "\u0001"  # never part of a term: terms are runs of letters, digits and apostrophes
-
-
-def _array_literal(items: list[str], element_type: str) -> Column:
-    """An array literal built from one joined string, so a large array is one literal, not one per item."""
-    if not items:
-        return F.array().cast(f"array<{element_type}>")
-    return F.split(F.lit(_SEPARATOR.join(items)), _SEPARATOR).cast(f"array<{element_type}>")
-
-
 class LexiconTable:
     """A word-valence lexicon as a literal hash table.
 
@@ -73,7 +65,7 @@ class LexiconTable:
 
     def __init__(self, entries: dict[str, float]):
         # A term holding the separator could never equal a token; leaving it out keeps the layout intact.
-        entries = {t: v for t, v in entries.items() if _SEPARATOR not in t}
+        entries = {t: v for t, v in entries.items() if SEPARATOR not in t}
         self.buckets = max(1, -(-len(entries) // LEXICON_BUCKET_SIZE))
         groups: list[list[str]] = [[] for _ in range(self.buckets)]
         for term in sorted(entries):
@@ -84,9 +76,9 @@ class LexiconTable:
             starts.append(pos)
             pos += len(g)
         starts.append(pos)
-        self.terms = _array_literal(terms, "string")
-        self.valences = _array_literal([repr(float(entries[t])) for t in terms], "double")
-        self.starts = _array_literal([str(x) for x in starts], "int")
+        self.terms = array_literal(terms, "string")
+        self.valences = array_literal([repr(float(entries[t])) for t in terms], "double")
+        self.starts = array_literal([str(x) for x in starts], "int")
 
     def bucket_of(self, term: str) -> int:
         h = xxhash.xxh64_intdigest(term.encode("utf-8"), seed=_XXHASH_SEED)

@@ -54,10 +54,10 @@ def keyword_intent(clean: DataFrame) -> DataFrame:
     return clean.select("tweet_id", intent_expr("clean_text").alias("intent"))
 
 
-def entity_columns(text: str | Column, gazetteer: DataFrame | list) -> dict[str, Column]:
+def entity_columns(text: str | Column, gazetteer: DataFrame | list, spans: Column | None = None) -> dict[str, Column]:
     """location, company, product (tagged only), money and date lists."""
     pairs = gazetteer if isinstance(gazetteer, list) else load_gazetteer(gazetteer)
-    names = ent.name_spans(text, pairs)
+    names = ent.name_spans(text, pairs, spans)
     return {
         "location": names["location"],
         "company": names["company"],
@@ -81,9 +81,9 @@ def order_numbers(clean: DataFrame) -> DataFrame:
     return clean.select("tweet_id", ent.order_numbers("clean_text").alias("order_numbers"))
 
 
-def entity_record(text: str | Column, gazetteer: DataFrame | list) -> Column:
-    """The six-list entity struct of a text."""
-    cols = entity_columns(text, gazetteer)
+def entity_record(text: str | Column, gazetteer: DataFrame | list, spans: Column | None = None) -> Column:
+    """The six-list entity struct of a text (``spans``: its gazetteer spans, when already computed)."""
+    cols = entity_columns(text, gazetteer, spans)
     return F.struct(
         ent.with_known_products(cols["product"], text).alias("product"),
         cols["location"].alias("location"),

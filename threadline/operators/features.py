@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.intent import keyword_intent
-from threadline.operators.enrichment import entity_record
+from threadline.functions.entities import gazetteer_spans
+from threadline.operators.enrichment import entity_record, load_gazetteer
 
 
 
@@ -114,7 +115,10 @@ def conversation_features(scored_turns: DataFrame, gazetteer: DataFrame | list)
         _opener_text_agg(),
         _ordered_text().alias("full_text"),
     )
-    ents = entity_record(F.col("full_text"), gazetteer)
+    pairs = gazetteer if isinstance(gazetteer, list) else load_gazetteer(gazetteer)
+    # The gazetteer scan is one column that the product, location and company lists all read.
+    base = base.withColumn("_spans", gazetteer_spans("full_text", pairs))
+    ents = entity_record(F.col("full_text"), pairs, F.col("_spans"))
     return base.select(
         "conversation_id", "started_at", "customer_id", "agent_id",
         "num_messages", "num_customer_messages", "num_agent_messages", "avg_message_length",
