@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadline.llm import (compression_quality, language_mixture, quality_rules, secret_scan, source_mixing,
-                            vector_search)
+from threadline.llm import (compression_quality, language_mixture, quality_rules, retrieval_packing, secret_scan,
+                            source_mixing, substring_dedup, vector_search)
+
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +69,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = source_mixing.mix_documents(docs, _source_weights(docs))
     return mixed.withColumn("taken", F.aggregate("passes", F.lit(0).cast("long"), lambda total, part: total + part)).select(
         "doc_id", "size", "source_size", "target", "taken", "passes")
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    packed = retrieval_packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that occurred earlier are removed, as a digest."""
+    left = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
