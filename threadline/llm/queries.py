@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadline.llm import (compression_quality, language_mixture, quality_rules, retrieval_packing, secret_scan,
-                            source_mixing, substring_dedup, vector_search)
+from threadline.llm import (compression_quality, language_mixture, ngram_join, quality_rules, retrieval_packing,
+                            secret_scan, source_mixing, substring_dedup, vector_search)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that occurred earlier are removed, as a digest."""
     left = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return ngram_join.near_duplicate_groups(_table(spark, folder, "documents"))
