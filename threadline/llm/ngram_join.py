@@ -33,17 +33,15 @@ GROUP_BITS = 8
 SKETCH_BITS = 18
 FULL_COUNT = 255
 LEAF = 16
-CENTRES = 8
+FEW = 4
+CENTRES = 2
 FILTER_BITS = 24
 
 PREPARED = "doc_id long, n_shingles long, twin_a long, twin_b long, point binary, keys array<long>"
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of every text, sorted within each, and where each text's set starts.
-
-    A-Z count as a-z. A text with fewer words than a shingle is one shingle; one without words has none.
-    """
+def _all_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of all texts and the text that each belongs to, short texts last."""
     data, offsets = text_bytes(texts)
     starts, ends, firsts = word_spans(data, offsets)
     words = word_hashes(data, starts, ends, fold_case=True)
@@ -56,7 +54,15 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             whole = sequence_hashes(words, size)[firsts[short]]
             found.append(mix(whole + np.uint64(size)))
             own.append(short)
-    shingles, own = np.concatenate(found), np.concatenate(own)
+    return np.concatenate(found), np.concatenate(own)
+
+
+def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of every text, sorted within each, and where each text's set starts.
+
+    A-Z count as a-z. A text with fewer words than a shingle is one shingle; one without words has none.
+    """
+    shingles, own = _all_shingles(texts)
     order = np.lexsort((shingles, own))
     shingles, own = shingles[order], own[order]
     new = np.ones(len(shingles), bool)
@@ -71,7 +77,7 @@ def _sketch(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for low, high in slices(batch.column("text")):
-                shingles, _ = shingle_sets(batch.column("text").slice(low, high - low))
+                shingles, _ = _all_shingles(batch.column("text").slice(low, high - low))
                 total += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array(total[met])], ["bucket", "n"])
@@ -164,11 +170,11 @@ def _near_sizes(size: str, other: str):
 
 def _candidate_pairs(shared: DataFrame) -> DataFrame:
     """Pairs (a, b) under keys that few documents share, and of every document with a few under other keys."""
-    few = shared.where(F.col("sharing") <= LEAF).groupBy("key").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
-    centres = shared.where((F.col("sharing") > LEAF) & (F.col("place") <= CENTRES)).groupBy("key").agg(
+    few = shared.where(F.col("sharing") <= FEW).groupBy("key").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
+    centres = shared.where((F.col("sharing") > FEW) & (F.col("place") <= CENTRES)).groupBy("key").agg(
         F.collect_list(F.struct("node", "size")).alias("nodes"))
     pairs = few.select("nodes", F.explode("nodes").alias("one")).unionByName(
-        shared.where(F.col("sharing") > LEAF).join(centres, "key").select("nodes", F.struct("node", "size").alias("one")))
+        shared.where(F.col("sharing") > FEW).join(centres, "key").select("nodes", F.struct("node", "size").alias("one")))
     return (pairs.select("one", F.explode("nodes").alias("other")).where("one.node <> other.node")
             .where(_near_sizes("one.size", "other.size"))
             .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
@@ -227,11 +233,17 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _pairs_left(shared: DataFrame, prepared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs under widely shared keys that the points allow and that are not connected yet."""
-    dense = (shared.where(F.col("sharing") > LEAF).select("key", "node")
+    """Pairs under widely shared keys that the points allow and that are not connected yet.
+
+    Keys of one passage are shared by much the same documents, and so mostly
+    have the same first one. All keys with that first document are searched
+    together, or each pair would come up once for every word of the passage.
+    """
+    dense = (shared.where(F.col("sharing") > FEW).select("key", "node", "place")
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    apart = dense.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = dense.join(apart.select("key"), "key").join(
+    apart = dense.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     F.min_by("node", "place").alias("first")).where("low < high")
+    rows = dense.join(apart.select("key", "first"), "key").select("first", "node", "component").distinct().join(
         prepared.select(F.col("doc_id").alias("node"), "point", F.col("n_shingles").alias("size")), "node")
 
     def search(rows: pa.Table) -> pa.Table:
@@ -245,7 +257,7 @@ def _pairs_left(shared: DataFrame, prepared: DataFrame, components: DataFrame) -
         a, b = zip(*found, strict=True) if found else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy("key").applyInArrow(search, "a long, b long").distinct()
+    return rows.groupBy("first").applyInArrow(search, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

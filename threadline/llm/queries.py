@@ -56,7 +56,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.scan_secrets(_table(spark, folder, "documents"))
 
 
-def _source_weights(docs: DataFrame) -> DataFrame:
+def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 5, 2, 1 in turn over the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     return docs.select("source").distinct().withColumn("weight", F.element_at(
@@ -66,7 +66,7 @@ def _source_weights(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix of sources takes from every document."""
     docs = _table(spark, folder, "documents")
-    mixed = source_mixing.mix_documents(docs, _source_weights(docs))
+    mixed = source_mixing.mix_documents(docs, source_weights(docs))
     return mixed.withColumn("taken", F.aggregate("passes", F.lit(0).cast("long"), lambda total, part: total + part)).select(
         "doc_id", "size", "source_size", "target", "taken", "passes")
 

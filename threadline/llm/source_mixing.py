@@ -9,10 +9,13 @@ slot takes its r-th block; a source that runs out starts again.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from threadline.llm.arrays import slices, text_bytes, word_spans
 from threadline.session import scratch_path, stage
@@ -24,6 +27,7 @@ POINT_RANGE = 1 << 32
 GOLDEN_STEP = 2_654_435_769
 CELLS = 4_096
 SEED = 11
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 @F.arrow_udf(LongType())
@@ -36,6 +40,15 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.array(counts, pa.int64())
 
 
+def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
+    """Each text up to the end of its ``counts``-th word; texts with no more words stay whole."""
+    found = []
+    for text, count in zip(texts.to_pylist(), counts.to_pylist(), strict=True):
+        last = next(islice(WORD.finditer(text), count - 1, None), None)
+        found.append(text[:last.end()] if last and WORD.search(text, last.end()) else text)
+    return pa.array(found, pa.string())
+
+
 def source_targets(sources: DataFrame, total_share: float, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add ``target`` words to ``sources`` (source_no, source_size, weight).
 
@@ -153,3 +166,15 @@ def mix_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
         F.array_sort(F.collect_list(F.when(F.col("taken") > 0, F.struct("pass_no", "taken")))).alias("passes"))
     return passes.join(sources.select("source_no", "source_size", "target"), "source_no").select(
         "doc_id", "size", "source_size", "target", F.col("passes.taken").alias("passes"))
+
+
+def mixed_texts(docs: DataFrame, weights: DataFrame, total_share: float = 1.5) -> DataFrame:
+    """The documents of the mix: a row of ``docs`` for each pass that takes it, its text cut to the words taken.
+
+    Rows that share a doc_id are taken alike.
+    """
+    taken = (mix_documents(docs, weights, total_share).groupBy("doc_id").agg(F.max("passes").alias("passes"))
+             .select(F.col("doc_id").alias("taken_id"), F.explode("passes").alias("taken_words")))
+    cut = F.arrow_udf(first_words, StringType())("text", "taken_words")
+    return (docs.where("text is not null").join(taken, F.col("doc_id") == F.col("taken_id"))
+            .withColumn("text", cut).select(*docs.columns))
