@@ -29,12 +29,12 @@ from threadline.session import scratch_path, stage
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-GROUP_BITS = 8
+GROUP_BITS = 10
 SKETCH_BITS = 18
 FULL_COUNT = 255
 LEAF = 16
-FEW = 4
-CENTRES = 2
+FEW = 2
+CENTRES = 1
 FILTER_BITS = 24
 
 PREPARED = "doc_id long, n_shingles long, twin_a long, twin_b long, point binary, keys array<long>"
@@ -180,6 +180,31 @@ def _candidate_pairs(shared: DataFrame) -> DataFrame:
             .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
+def _named(table: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose doc_id occurs in ``nodes``, and few others.
+
+    Ids are looked up in a bitmap of fixed size, so that most rows that
+    nobody needs stay out of the joins that follow.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(1 << FILTER_BITS)) + 1  # Spark counts the values of bitmaps from 1
+    bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in nodes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
+        low = (row.part - 1) * len(row.bits)
+        bitmap[low:low + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+
+    def is_named(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return table.where("doc_id is not null").where(
+        F.arrow_udf(is_named, BooleanType())(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
+
+
 def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
     """Pairs whose points allow the similarity."""
 
@@ -189,33 +214,18 @@ def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
         overlap = np.minimum(_points(point_a), _points(point_b)).sum(axis=1)
         return pa.array(_may_link(overlap, size_a.to_numpy(), size_b.to_numpy()))
 
+    pairs = stage(pairs, scratch_path(pairs.sparkSession, "near-candidates"))
+    points = _named(prepared.select("doc_id", "point", "n_shingles"), _ends(pairs))
     for side in "ab":
-        pairs = pairs.join(prepared.select(F.col("doc_id").alias(side), F.col("point").alias(f"point_{side}"),
-                                           F.col("n_shingles").alias(f"size_{side}")), side)
+        pairs = pairs.join(points.select(F.col("doc_id").alias(side), F.col("point").alias(f"point_{side}"),
+                                         F.col("n_shingles").alias(f"size_{side}")), side)
     return pairs.where(F.arrow_udf(allowed, BooleanType())("point_a", "point_b", "size_a", "size_b")).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets reach the similarity.
-
-    A bitmap of hashed ids, of fixed size, keeps most documents that no pair
-    names out of the join.
-    """
+    """Pairs whose whole shingle sets reach the similarity."""
     spark = docs.sparkSession
     pairs = stage(pairs, scratch_path(spark, "near-pairs"))
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    place = F.pmod(F.xxhash64("node"), F.lit(1 << FILTER_BITS))
-    named = np.zeros(1 << FILTER_BITS, bool)
-    for row in nodes.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little").astype(bool)
-        low = (row.part - 1) * len(bits)  # Spark counts the parts and values of bitmaps from 1
-        named[low:low + len(bits)] = bits
-    packed = np.packbits(named)
-
-    def is_named(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
 
     def similar(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
         found = []
@@ -225,8 +235,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             found.append(100 * common >= PERCENT * (len(sets[0]) + len(sets[1]) - common))
         return pa.array(found, pa.bool_())
 
-    texts = stage(docs.where(F.arrow_udf(is_named, BooleanType())(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)))),
-                  scratch_path(spark, "near-texts"))
+    texts = stage(_named(docs, _ends(pairs)), scratch_path(spark, "near-texts"))
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.where(F.arrow_udf(similar, BooleanType())("text_a", "text_b")).select("a", "b").distinct()
@@ -243,8 +252,10 @@ def _pairs_left(shared: DataFrame, prepared: DataFrame, components: DataFrame) -
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     apart = dense.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                      F.min_by("node", "place").alias("first")).where("low < high")
-    rows = dense.join(apart.select("key", "first"), "key").select("first", "node", "component").distinct().join(
-        prepared.select(F.col("doc_id").alias("node"), "point", F.col("n_shingles").alias("size")), "node")
+    rows = stage(dense.join(apart.select("key", "first"), "key").select("first", "node", "component").distinct(),
+                 scratch_path(shared.sparkSession, "near-apart"))
+    rows = rows.join(_named(prepared.select("doc_id", "point", "n_shingles"), rows).select(
+        F.col("doc_id").alias("node"), "point", F.col("n_shingles").alias("size")), "node")
 
     def search(rows: pa.Table) -> pa.Table:
         nodes, parts, sizes = (rows.column(name).to_numpy() for name in ("node", "component", "size"))
