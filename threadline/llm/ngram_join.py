@@ -34,7 +34,6 @@ SKETCH_BITS = 18
 FULL_COUNT = 255
 LEAF = 16
 FEW = 2
-CENTRES = 1
 FILTER_BITS = 24
 
 PREPARED = "doc_id long, n_shingles long, twin_a long, twin_b long, point binary, keys array<long>"
@@ -169,9 +168,13 @@ def _near_sizes(size: str, other: str):
 
 
 def _candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) under keys that few documents share, and of every document with a few under other keys."""
+    """Pairs (a, b) under keys that two documents share, and of every document with a few others under other keys.
+
+    The number of these others grows with the logarithm of how many share the
+    key, so that few members of a large group of near copies are left apart.
+    """
     few = shared.where(F.col("sharing") <= FEW).groupBy("key").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
-    centres = shared.where((F.col("sharing") > FEW) & (F.col("place") <= CENTRES)).groupBy("key").agg(
+    centres = shared.where((F.col("sharing") > FEW) & (F.col("place") <= F.greatest(F.lit(1), F.log2("sharing") - 2))).groupBy("key").agg(
         F.collect_list(F.struct("node", "size")).alias("nodes"))
     pairs = few.select("nodes", F.explode("nodes").alias("one")).unionByName(
         shared.where(F.col("sharing") > FEW).join(centres, "key").select("nodes", F.struct("node", "size").alias("one")))
@@ -206,7 +209,7 @@ def _named(table: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Pairs whose points allow the similarity."""
+    """Pairs whose points allow the similarity, without exact copies, which are linked already."""
 
     def allowed(point_a: pa.Array, point_b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
         if not len(point_a):
@@ -215,11 +218,12 @@ def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
         return pa.array(_may_link(overlap, size_a.to_numpy(), size_b.to_numpy()))
 
     pairs = stage(pairs, scratch_path(pairs.sparkSession, "near-candidates"))
-    points = _named(prepared.select("doc_id", "point", "n_shingles"), _ends(pairs))
+    points = _named(prepared.select("doc_id", "point", "n_shingles", "twin_a", "twin_b"), _ends(pairs))
     for side in "ab":
         pairs = pairs.join(points.select(F.col("doc_id").alias(side), F.col("point").alias(f"point_{side}"),
-                                         F.col("n_shingles").alias(f"size_{side}")), side)
-    return pairs.where(F.arrow_udf(allowed, BooleanType())("point_a", "point_b", "size_a", "size_b")).select("a", "b").distinct()
+                                         F.col("n_shingles").alias(f"size_{side}"),
+                                         F.struct("twin_a", "twin_b").alias(f"twin_{side}")), side)
+    return pairs.where("twin_a <> twin_b").where(F.arrow_udf(allowed, BooleanType())("point_a", "point_b", "size_a", "size_b")).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
