@@ -28,8 +28,8 @@ MISSING_TEXT_TOKENS = [
 # Lower-case substrings that mark a message as deleted.
 DELETED_MARKERS = ["tweet is unavailable", "tweet you shared is no longer available"]
 
-NATIVE_TIME = r"^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})$"
-ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?$"
+NATIVE_TIME = r"^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})\z"
+ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -18,25 +18,15 @@ from threadline.session import ship_by_value
 
 ship_by_value(__name__)
 
-# Upper bounds for rule tables compiled into expressions.
-MAX_LEXICON_TERMS = 50_000
-MAX_GAZETTEER_PHRASES = 5_000
-
 
 def load_lexicon(lexicon: DataFrame) -> dict[str, float]:
-    """The lexicon as a dict; refuses a table larger than the literal bound."""
-    rows = lexicon.select("term", "valence").where(F.col("term").isNotNull()) \
-        .limit(MAX_LEXICON_TERMS + 1).collect()
-    if len(rows) > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms")
+    """The lexicon as a dict. It is a rule table, whose size does not depend on the messages."""
+    rows = lexicon.select("term", "valence").where(F.col("term").isNotNull()).collect()
     return {r["term"]: float(r["valence"]) for r in rows if r["valence"] is not None}
 
 
 def load_gazetteer(gazetteer: DataFrame) -> list[tuple[str, str]]:
-    rows = gazetteer.select("phrase", "label").where(F.col("phrase").isNotNull()).distinct() \
-        .limit(MAX_GAZETTEER_PHRASES + 1).collect()
-    if len(rows) > MAX_GAZETTEER_PHRASES:
-        raise ValueError(f"gazetteer has more than {MAX_GAZETTEER_PHRASES} entries")
+    rows = gazetteer.select("phrase", "label").where(F.col("phrase").isNotNull()).distinct().collect()
     return sorted((r["phrase"], r["label"]) for r in rows)
 
 

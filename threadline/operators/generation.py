@@ -14,6 +14,7 @@ parser in an Arrow-batched UDF.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import tempfile
@@ -38,15 +39,14 @@ MAX_CONCURRENT_CALLS = 8
 SUMMARY_FIELDS = ["summary", "customer_problem", "root_cause", "suggested_resolution", "recommended_follow_up"]
 
 ANSWER_PROMPT = (
-    "Answer the support question below from the retrieved conversations only, "
-    "citing conversation ids as [#id]. Say so when they do not hold the answer.\n\n"
-    "Question: {question}\n\nRetrieved conversations:\n{context}\n"
+    "{context}\n\nEach block above is a past support conversation and starts with its id.\n"
+    "Task: reply to \"{question}\" in at most five sentences. Put the id of the conversation that backs a "
+    "sentence in square brackets after it. Reply \"not covered\" if none does.\n"
 )
 
 ROOT_CAUSE_PROMPT = (
-    "Below are support issue categories with their conversation counts and mean customer "
-    "sentiment (from -1 to 1) at the start and end of conversations, the change, and the mean "
-    "time to resolution in seconds. Name the biggest problem areas and their likely root causes.\n\n{table}\n"
+    "{table}\n\nTask: write one paragraph for each of the three categories whose final sentiment is lowest. "
+    "Give its figures and the most plausible reason for them. Sentiment runs from -1 to 1, times are in seconds.\n"
 )
 
 _REPLY_SCHEMA = "prompt_id long, prompt string, reply string, error string"
@@ -57,16 +57,19 @@ def _cached_call(cache_dir: str, generator: Generator, max_tokens: int) -> Calla
         os.makedirs(cache_dir, exist_ok=True)
         for pdf in batches:
             replies, errors = [], []
-            for pid, prompt in zip(pdf["prompt_id"].tolist(), pdf["prompt"].tolist()):
-                path = os.path.join(cache_dir, f"{int(pid)}.json")
+            for prompt in pdf["prompt"].tolist():
+                key = json.dumps([getattr(generator, "__qualname__", type(generator).__qualname__), max_tokens, prompt])
+                path = os.path.join(cache_dir, f"{hashlib.sha256(key.encode()).hexdigest()}.json")
                 if os.path.exists(path):
                     with open(path, encoding="utf-8") as fh:
                         stored = json.load(fh)
                 else:
                     try:
                         stored = {"reply": generator(prompt, max_tokens), "error": None}
-                    except Exception as exc:  # the failure is kept as data
-                        stored = {"reply": None, "error": f"{type(exc).__name__}: {exc}"}
+                    except Exception as exc:  # the failure is kept as data, and a later run tries again
+                        replies.append(None)
+                        errors.append(f"{type(exc).__name__}: {exc}")
+                        continue
                     fd, tmp = tempfile.mkstemp(dir=cache_dir, suffix=".tmp")
                     with os.fdopen(fd, "w", encoding="utf-8") as fh:
                         json.dump(stored, fh)
@@ -101,23 +104,43 @@ def format_transcripts(turns: DataFrame) -> DataFrame:
         F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("transcript"))
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+class _Members(list):
+    """Name and value of each member of a JSON object, in order, repeated names included."""
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, _Members):
+        return "{" + ",".join(f"{_compact(name)}:{_compact(member)}" for name, member in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(_compact(item) for item in value) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _whole_characters(text: str) -> str:
+    """The text with halves of surrogate pairs, as truncated escapes leave them, replaced by U+FFFD."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _parse_reply(reply: str | None) -> tuple:
     if reply is None:
         return (None,) * 5
     try:
-        obj = json.loads(reply.strip(), parse_constant=_reject_constant)
+        members = json.loads(reply.strip(), parse_constant=_reject_constant, parse_int=_Number, parse_float=_Number,
+                             object_pairs_hook=_Members)
+        if not isinstance(members, _Members):
+            return (reply,) + (None,) * 4
+        found = dict(members)
+        values = [found.get(key) for key in SUMMARY_FIELDS]
+        return tuple(None if value is None else _whole_characters(
+            value if type(value) is str else _compact(value)) for value in values)
     except (ValueError, RecursionError):
-        obj = None
-    if not isinstance(obj, dict):
         return (reply,) + (None,) * 4
-    out = []
-    for key in SUMMARY_FIELDS:
-        v = obj.get(key)
-        if v is None or isinstance(v, str):
-            out.append(v)
-        else:
-            out.append(json.dumps(v, separators=(",", ":"), ensure_ascii=False))
-    return tuple(out)
 
 
 def _reject_constant(name: str):

@@ -18,6 +18,7 @@ QUANTILE_ACCURACY = 10_000
 # log2 of the distinct-count sketch's buckets: about 0.8% relative error,
 # and exact while a group holds only a few hundred distinct values.
 DISTINCT_SKETCH_LG_K = 14
+EXACT_BELOW = 120
 
 
 def week_start(ts: str | Column) -> Column:
@@ -119,15 +120,20 @@ def _agent_weeks(cf: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_per_agent(cf: DataFrame) -> DataFrame:
-    """Distinct customers per agent and week from mergeable HLL sketches."""
-    return (
-        _agent_weeks(cf).where(F.col("customer_id").isNotNull())
-        .groupBy("agent_id", "week_start")
+    """Distinct customers per agent and week from mergeable HLL sketches; groups near or below 100 are counted exactly."""
+    served = _agent_weeks(cf).where(F.col("customer_id").isNotNull())
+    estimated = (
+        served.groupBy("agent_id", "week_start")
         .agg(F.count(F.lit(1)).alias("conversations"),
              F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_LG_K).alias("_sketch"))
         .select("agent_id", "week_start", "conversations",
                 F.hll_sketch_estimate("_sketch").alias("customers"))
     )
+    keys = ["agent_id", "week_start"]
+    small = estimated.where(F.col("customers") < EXACT_BELOW).select(*keys)
+    exact = served.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("customer_id").alias("_exact"))
+    return estimated.join(exact, keys, "left").select(
+        *keys, "conversations", F.coalesce("_exact", "customers").alias("customers"))
 
 
 def weekly_agent_scorecard(cf: DataFrame) -> DataFrame:
