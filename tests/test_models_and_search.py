@@ -159,7 +159,8 @@ def test_generate_text_calls_once_per_prompt(spark, tmp_path):
     assert first == again
     assert first[1] == ("HELLO", None) and first[2][0] is None and "unavailable" in first[2][1]
     with open(tmp_path / "calls.log", encoding="utf-8") as fh:
-        assert len(fh.readlines()) == 3
+        calls = sorted(json.loads(line) for line in fh)
+    assert calls == ["bye", "hello", "please fail", "please fail"]  # only the failed prompt is tried again
 
 
 def test_transcripts_and_summaries(spark):

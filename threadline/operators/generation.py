@@ -18,6 +18,7 @@ import hashlib
 import json
 import os
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -53,31 +54,33 @@ _REPLY_SCHEMA = "prompt_id long, prompt string, reply string, error string"
 
 
 def _cached_call(cache_dir: str, generator: Generator, max_tokens: int) -> Callable:
+    """Calls the generator once for each prompt; replies last, failures only for this run and its task retries."""
+    run = uuid.uuid4().hex
+
+    def stored_call(prompt: str) -> dict:
+        key = json.dumps([getattr(generator, "__qualname__", type(generator).__qualname__), max_tokens, prompt])
+        path = os.path.join(cache_dir, hashlib.sha256(key.encode()).hexdigest())
+        for known in (f"{path}.json", f"{path}.{run}.json"):
+            if os.path.exists(known):
+                with open(known, encoding="utf-8") as fh:
+                    return json.load(fh)
+        try:
+            result, target = {"reply": generator(prompt, max_tokens), "error": None}, f"{path}.json"
+        except Exception as exc:  # the failure is kept as data
+            result, target = {"reply": None, "error": f"{type(exc).__name__}: {exc}"}, f"{path}.{run}.json"
+        fd, tmp = tempfile.mkstemp(dir=cache_dir, suffix=".tmp")
+        with os.fdopen(fd, "w", encoding="utf-8") as fh:
+            json.dump(result, fh)
+        os.replace(tmp, target)
+        return result
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(cache_dir, exist_ok=True)
         for pdf in batches:
-            replies, errors = [], []
-            for prompt in pdf["prompt"].tolist():
-                key = json.dumps([getattr(generator, "__qualname__", type(generator).__qualname__), max_tokens, prompt])
-                path = os.path.join(cache_dir, f"{hashlib.sha256(key.encode()).hexdigest()}.json")
-                if os.path.exists(path):
-                    with open(path, encoding="utf-8") as fh:
-                        stored = json.load(fh)
-                else:
-                    try:
-                        stored = {"reply": generator(prompt, max_tokens), "error": None}
-                    except Exception as exc:  # the failure is kept as data, and a later run tries again
-                        replies.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}")
-                        continue
-                    fd, tmp = tempfile.mkstemp(dir=cache_dir, suffix=".tmp")
-                    with os.fdopen(fd, "w", encoding="utf-8") as fh:
-                        json.dump(stored, fh)
-                    os.replace(tmp, path)
-                replies.append(stored["reply"])
-                errors.append(stored["error"])
+            results = [stored_call(prompt) for prompt in pdf["prompt"].tolist()]
             yield pd.DataFrame({"prompt_id": pdf["prompt_id"], "prompt": pdf["prompt"],
-                                "reply": replies, "error": errors})
+                                "reply": [result["reply"] for result in results],
+                                "error": [result["error"] for result in results]})
     return call
 
 
