@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.text import first_link_id
-from threadline.session import scratch_path, stage
+from threadline.session import Scratch, scratch_path, stage
 
 MAX_ROUNDS = 64  # 2**64 steps: more than any chain of 64-bit ids can need
 
@@ -75,15 +75,15 @@ def next_links(clean: DataFrame) -> DataFrame:
 def walk_reply_chains(clean: DataFrame, numbered: DataFrame) -> DataFrame:
     """``(conversation_id, turn_index, tweet_id)`` for every numbered opener's chain."""
     spark = clean.sparkSession
-    root = scratch_path(spark, "reply-walk")
-    jump = stage(next_links(clean), f"{root}/jump-0")
+    scratch = Scratch(spark)
+    jump = scratch.write("reply-jumps", next_links(clean))
     seeds = numbered.select(
         F.col("conversation_id").alias("o"), F.lit(0).alias("i"), F.col("tweet_id").alias("x")
     )
     active = seeds
     done_parts = []
     step = 1
-    for r in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS):
         joined = active.join(jump, "x", "left")
         # A row whose message has no jump ends its chain within this step,
         # so it never extends again and leaves the iteration.
@@ -96,19 +96,17 @@ def walk_reply_chains(clean: DataFrame, numbered: DataFrame) -> DataFrame:
         # position: a later one means the walk came back to it.
         kept = extended.groupBy("o", "x").agg(F.min("i").alias("i")) \
             .select("o", "i", "x", F.lit(False).alias("done"))
-        round_rows = stage(retired.unionByName(kept), f"{root}/round-{r}")
+        round_rows = stage(retired.unionByName(kept), scratch_path(spark, "reply-walk"))
         done_parts.append(round_rows.where(F.col("done")).drop("done"))
         active = round_rows.where(~F.col("done")).drop("done")
         grew = active.where(F.col("i") >= step).limit(1).count() > 0
         if not grew:
             break
-        jump = stage(
-            jump.alias("a").join(jump.alias("b"), F.col("a.y") == F.col("b.x"))
-            .select(F.col("a.x").alias("x"), F.col("b.y").alias("y")),
-            f"{root}/jump-{r + 1}",
-        )
+        jump = scratch.write("reply-jumps", jump.alias("a").join(jump.alias("b"), F.col("a.y") == F.col("b.x"))
+                             .select(F.col("a.x").alias("x"), F.col("b.y").alias("y")))
         step *= 2
-    result = active.drop("done") if "done" in active.columns else active
+    scratch.remove("reply-jumps")
+    result = active
     for part in done_parts:
         result = result.unionByName(part)
     return result.select(

@@ -92,3 +92,31 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, each removed once it has served.
+
+    A table written under a name replaces the one written under it before, as
+    the rounds of an iteration do. Only folders that this object made itself
+    are ever removed, through Spark's own file access, so any storage works.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[str, str] = {}
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """``table`` written and read back; what was written as ``name`` before is gone afterwards."""
+        path = scratch_path(self._spark, name)
+        written = stage(table, path)
+        self.remove(name)
+        self._folders[name] = path
+        return written
+
+    def remove(self, *names: str) -> None:
+        """Remove the tables written under these names; nothing may read them any more."""
+        for name in names:
+            if name in self._folders:
+                folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(name))
+                folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
