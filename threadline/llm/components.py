@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadline.session import scratch_path, stage
+from threadline.session import Scratch
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Works by turns: every node hands its larger neighbours to its smallest
     one, then its smaller ones. Links shrink to stars in a number of rounds
     that grows with the logarithm of the longest path. Each round is written
-    to the checkpoint folder; no node's neighbours are gathered in one place.
+    to the checkpoint folder and replaces the last; no node's neighbours are gathered in one place.
     """
-    spark = links.sparkSession
+    scratch = Scratch(links.sparkSession)
     ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    current, mark = stage(ordered, scratch_path(spark, "links")), None
+    current, mark = scratch.write("links", ordered), None
     while True:
         found = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1_000_003)).first()
         if tuple(found) == mark or not found[0]:
@@ -33,5 +33,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.join(_smallest_neighbour(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = _smallest_neighbour(larger)
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        current = stage(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(),
-                        scratch_path(spark, "links"))
+        current = scratch.write("links", smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())

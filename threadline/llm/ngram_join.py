@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType
 
 from threadline.llm.arrays import mix, sequence_hashes, slices, text_bytes, text_sums, word_hashes, word_spans
 from threadline.llm.components import connected_components
-from threadline.session import scratch_path, stage
+from threadline.session import Scratch
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -35,6 +35,7 @@ FULL_COUNT = 255
 LEAF = 16
 FEW = 2
 FILTER_BITS = 24
+BLOCK_ROWS = 8192
 
 PREPARED = "doc_id long, n_shingles long, twin_a long, twin_b long, point binary, keys array<long>"
 
@@ -208,7 +209,7 @@ def _named(table: DataFrame, nodes: DataFrame) -> DataFrame:
         F.arrow_udf(is_named, BooleanType())(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))))
 
 
-def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
+def _bounded(pairs: DataFrame, prepared: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs whose points allow the similarity, without exact copies, which are linked already."""
 
     def allowed(point_a: pa.Array, point_b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
@@ -217,7 +218,7 @@ def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
         overlap = np.minimum(_points(point_a), _points(point_b)).sum(axis=1)
         return pa.array(_may_link(overlap, size_a.to_numpy(), size_b.to_numpy()))
 
-    pairs = stage(pairs, scratch_path(pairs.sparkSession, "near-candidates"))
+    pairs = scratch.write("near-candidates", pairs)
     points = _named(prepared.select("doc_id", "point", "n_shingles", "twin_a", "twin_b"), _ends(pairs))
     for side in "ab":
         pairs = pairs.join(points.select(F.col("doc_id").alias(side), F.col("point").alias(f"point_{side}"),
@@ -226,10 +227,9 @@ def _bounded(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
     return pairs.where("twin_a <> twin_b").where(F.arrow_udf(allowed, BooleanType())("point_a", "point_b", "size_a", "size_b")).select("a", "b").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs whose whole shingle sets reach the similarity."""
-    spark = docs.sparkSession
-    pairs = stage(pairs, scratch_path(spark, "near-pairs"))
+    pairs = scratch.write("near-pairs", pairs)
 
     def similar(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
         found = []
@@ -239,26 +239,33 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             found.append(100 * common >= PERCENT * (len(sets[0]) + len(sets[1]) - common))
         return pa.array(found, pa.bool_())
 
-    texts = stage(_named(docs, _ends(pairs)), scratch_path(spark, "near-texts"))
+    texts = scratch.write("near-texts", _named(docs, _ends(pairs)))
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.where(F.arrow_udf(similar, BooleanType())("text_a", "text_b")).select("a", "b").distinct()
 
 
-def _pairs_left(shared: DataFrame, prepared: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_left(shared: DataFrame, prepared: DataFrame, components: DataFrame, scratch: Scratch,
+                block_rows: int) -> DataFrame:
     """Pairs under widely shared keys that the points allow and that are not connected yet.
 
     Keys of one passage are shared by much the same documents, and so mostly
     have the same first one. All keys with that first document are searched
     together, or each pair would come up once for every word of the passage.
+    Where these are more than ``block_rows`` documents, they are dealt into
+    blocks and each task searches two of them, so that no task holds all.
     """
     dense = (shared.where(F.col("sharing") > FEW).select("key", "node", "place")
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     apart = dense.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                      F.min_by("node", "place").alias("first")).where("low < high")
-    rows = stage(dense.join(apart.select("key", "first"), "key").select("first", "node", "component").distinct(),
-                 scratch_path(shared.sparkSession, "near-apart"))
-    rows = rows.join(_named(prepared.select("doc_id", "point", "n_shingles"), rows).select(
+    rows = scratch.write("near-apart", dense.join(apart.select("key", "first"), "key")
+                         .select("first", "node", "component").distinct())
+    blocks = rows.groupBy("first").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    dealt = (rows.join(blocks, "first").select("*", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("met"))
+             .select("first", "node", "component", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")))
+    rows = dealt.join(_named(prepared.select("doc_id", "point", "n_shingles"), rows).select(
         F.col("doc_id").alias("node"), "point", F.col("n_shingles").alias("size")), "node")
 
     def search(rows: pa.Table) -> pa.Table:
@@ -272,28 +279,34 @@ def _pairs_left(shared: DataFrame, prepared: DataFrame, components: DataFrame) -
         a, b = zip(*found, strict=True) if found else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy("first").applyInArrow(search, "a long, b long").distinct()
+    return rows.groupBy("first", "low", "high").applyInArrow(search, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document row.
 
     ``docs`` has doc_id and text. Null texts and texts without words have no
     shingles and are linked with nothing. Rows that share a doc_id share a
-    component; a row without doc_id has none.
+    component; a row without doc_id has none. ``block_rows`` bounds the
+    documents that a task searches together, not the result.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    prepared = stage(_prepared(docs, _sketch(docs)), scratch_path(spark, "near-points"))
-    shared = stage(_sharing(prepared), scratch_path(spark, "near-keys"))
+    keyed = scratch.write("near-keyed", _prepared(docs, _sketch(docs)))
+    shared = scratch.write("near-keys", _sharing(keyed))
+    prepared = scratch.write("near-points", keyed.drop("keys"))
+    scratch.remove("near-keyed")
     twins = prepared.where("n_shingles > 0 and doc_id is not null").select("doc_id", "twin_a", "twin_b")
     first = twins.groupBy("twin_a", "twin_b").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     copies = twins.join(first, ["twin_a", "twin_b"]).select(F.col("doc_id").alias("a"), "b")
-    links = copies.unionByName(_verified(_bounded(_candidate_pairs(shared), prepared), docs))
-    components = stage(connected_components(links), scratch_path(spark, "near-groups"))
-    left = stage(_pairs_left(shared, prepared, components), scratch_path(spark, "near-left"))
+    links = copies.unionByName(_verified(_bounded(_candidate_pairs(shared), prepared, scratch), docs, scratch))
+    components = scratch.write("near-groups", connected_components(links))
+    left = scratch.write("near-left", _pairs_left(shared, prepared, components, scratch, block_rows))
+    scratch.remove("near-keys", "near-apart", "near-candidates", "near-texts", "near-pairs")
     if not left.isEmpty():
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.unionByName(_verified(left, docs)))
+        components = connected_components(known.unionByName(_verified(left, docs, scratch)))
+        scratch.remove("near-texts", "near-pairs", "near-groups")
+    scratch.remove("near-left")
     return (prepared.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
