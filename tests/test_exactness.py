@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from threadline.functions.text import parse_created_at
 from threadline.operators.enrichment import load_gazetteer
 from threadline.operators.generation import generate_text, parse_summary_replies
+from threadline.operators.rollups import agent_features, agent_leaderboard
 
 
 def test_time_with_trailing_line_break_is_no_time(spark):
@@ -35,3 +36,13 @@ def test_changed_prompt_is_generated_anew(spark, tmp_path):
 def test_gazetteer_of_any_size_loads(spark):
     phrases = spark.range(6_000).select(F.concat(F.lit("Name "), "id").alias("phrase"), F.lit("ORG").alias("label"))
     assert len(load_gazetteer(phrases)) == 6_000
+
+
+def test_equal_groups_tie_in_the_leaderboard(spark):
+    changes = {"b": [0.1, 0.2, 0.3], "a": [0.3, 0.2, 0.1], "c": [0.2, 0.3, 0.1]}
+    rows = [(agent, "x", 1.0, 1.0, change, 0.5) for agent, values in changes.items() for change in values]
+    cf = spark.createDataFrame(rows, "agent_id string, customer_id string, first_response_time_sec double, "
+                                     "resolution_time_sec double, sentiment_improvement double, final_sentiment double")
+    found = agent_leaderboard(agent_features(cf.coalesce(1))).orderBy("rank").collect()
+    assert [row.agent_id for row in found] == ["a", "b", "c"]
+    assert len({row.avg_sentiment_improvement for row in found}) == 1

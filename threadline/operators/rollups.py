@@ -64,11 +64,16 @@ def _escalation_rate() -> Column:
     return _share(F.col("sentiment_improvement") < 0).alias("escalation_rate")
 
 
+def _exact_mean(name: str) -> Column:
+    """Mean that does not depend on the order of summation, so that equal groups tie in a ranking."""
+    return (F.sum(F.col(name).cast("decimal(28,12)")).cast("double") / F.count(name)).alias(f"avg_{name}")
+
+
 def agent_features(cf: DataFrame) -> DataFrame:
     return cf.where(F.col("agent_id").isNotNull()).groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("conversations_handled"),
         *_agent_aggs(),
-        F.avg("sentiment_improvement").alias("avg_sentiment_improvement"),
+        _exact_mean("sentiment_improvement"),
         _resolution_rate(),
         _escalation_rate(),
     )
@@ -95,7 +100,7 @@ def intent_stats(cf: DataFrame) -> DataFrame:
     stats = cf.groupBy("intent").agg(
         F.count(F.lit(1)).alias("conversations"),
         F.avg("initial_sentiment").alias("avg_initial_sentiment"),
-        F.avg("final_sentiment").alias("avg_final_sentiment"),
+        _exact_mean("final_sentiment"),
         F.avg("sentiment_improvement").alias("avg_sentiment_improvement"),
         F.avg("resolution_time_sec").alias("avg_resolution_time_sec"),
     )

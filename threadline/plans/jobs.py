@@ -8,7 +8,6 @@ DataFrame. They chain the operators the same way the whole batch job does.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,24 +34,23 @@ _STAGED: dict[tuple, DataFrame] = {}
 _INPUT_FILES = ["tweets", "sentiment_lexicon", "entity_gazetteer"]
 
 
-def _fingerprint(root: str) -> tuple | None:
-    try:
-        stats = [os.stat(os.path.join(root, f"{name}.parquet")) for name in _INPUT_FILES]
-    except OSError:
-        return None
-    return tuple((s.st_size, s.st_mtime_ns) for s in stats)
+def _fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Name, size and modification time of every input file, on any storage that Spark reads."""
+    found = []
+    for name in _INPUT_FILES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+        storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if storage.exists(path):
+            found += [(str(file.getPath()), file.getLen(), file.getModificationTime()) for file in storage.listStatus(path)]
+    return tuple(sorted(found))
 
 
 def _staged(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """``build()`` written once under the checkpoint folder, reused while the inputs are unchanged."""
-    fp = _fingerprint(root)
-    key = (id(spark), os.path.abspath(root), name, fp)
-    if fp is not None and key in _STAGED:
-        return _STAGED[key]
-    table = stage(build(), scratch_path(spark, name))
-    if fp is not None:
-        _STAGED[key] = table
-    return table
+    key = (spark.sparkContext.applicationId, name, _fingerprint(spark, root))
+    if key not in _STAGED:
+        _STAGED[key] = stage(build(), scratch_path(spark, name))
+    return _STAGED[key]
 
 
 def forget_staged() -> None:
@@ -118,29 +116,22 @@ def number_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walk_reply_chains(spark: SparkSession, root: str) -> DataFrame:
-    clean = scored_clean(spark, root)
+    clean = clean_table(spark, root)
     numbered = threading.number_conversations(threading.find_openers(clean))
     return threading.walk_reply_chains(clean, numbered)
 
 
-def scored_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned messages with their sentiment, written once."""
-    def build() -> DataFrame:
-        lexicon = enrichment.load_lexicon(read_input(spark, root, "sentiment_lexicon"))
-        return clean_messages(spark, root).withColumn(
-            "sentiment", enrichment.sentiment_column("clean_text", lexicon))
-    return _staged(spark, root, "scored-clean", build)
+def clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned messages, written once."""
+    return _staged(spark, root, "clean-messages", lambda: clean_messages(spark, root))
 
 
-def thread_turns(spark: SparkSession, root: str, scored: bool = False) -> DataFrame:
-    """Flat turns of every kept conversation (with turn sentiment when ``scored``), written once."""
+def thread_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Flat turns of every kept conversation, written once."""
     def build() -> DataFrame:
-        clean = scored_clean(spark, root)
-        numbered = threading.number_conversations(threading.find_openers(clean))
-        chains = threading.walk_reply_chains(clean, numbered)
-        return threading.conversation_turns(clean, chains, clean)
-    turns = _staged(spark, root, "scored-turns", build)
-    return turns if scored else turns.drop("sentiment")
+        clean = clean_table(spark, root)
+        return threading.conversation_turns(clean, walk_reply_chains(spark, root))
+    return _staged(spark, root, "turns", build)
 
 
 def thread_conversations(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +139,9 @@ def thread_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_turns(spark: SparkSession, root: str) -> DataFrame:
-    return thread_turns(spark, root, scored=True)
+    """Turns with the sentiment of their text."""
+    lexicon = enrichment.load_lexicon(read_input(spark, root, "sentiment_lexicon"))
+    return thread_turns(spark, root).withColumn("sentiment", enrichment.sentiment_column("text", lexicon))
 
 
 def conversation_text(spark: SparkSession, root: str) -> DataFrame:
@@ -426,7 +419,7 @@ def summarize_conversations(spark: SparkSession, root: str) -> DataFrame:
 # -- service levels -----------------------------------------------------------
 
 def unanswered_openers_weekly(spark: SparkSession, root: str) -> DataFrame:
-    clean = scored_clean(spark, root)
+    clean = clean_table(spark, root)
     openers = threading.find_openers(clean)
     chains = threading.walk_reply_chains(clean, threading.number_conversations(openers))
     return service.unanswered_openers_weekly(openers, chains)
