@@ -84,14 +84,25 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader of it.
 
     This materializes the result once and cuts the lineage, so iterative jobs
-    keep a short plan and a lost executor only costs the current step.
+    keep a short plan and a lost executor only costs the current step. The
+    shuffle files of the write have served then and are dropped at once; Spark
+    would keep them until the driver's next garbage collection.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 class Scratch:
