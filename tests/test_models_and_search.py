@@ -3,6 +3,7 @@
 import json
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,36 @@ def test_retrieval_matches_brute_force(spark):
     assert {k: sorted(v) for k, v in got.items()} == expected
 
 
+def vowel_counts(texts):
+    return np.array([[text.lower().count(vowel) for vowel in "aeiou"] for text in texts], dtype=float).reshape(len(texts), 5)
+
+
+def test_stored_vectors_are_searched_with_their_model(spark):
+    cf = conversations(spark).unionByName(spark.createDataFrame(
+        [(90, "Other", ""), (91, "Other", None)], "conversation_id long, intent string, full_text string"))
+    # Made-up logged questions: a repeat, one without vowels, a blank one, and odd k values.
+    asked = [(1, "my parcel is late", None), (1, "my parcel is late", None), (2, "why", 3), (3, " ", 3),
+             (4, "refund", 0), (5, "reset code", 100)]
+    q = spark.createDataFrame(asked, "question_id long, question string, top_k int")
+    got = {}
+    for r in vectors.search_vector_table(q, vectors.vector_table(cf, vowel_counts), vowel_counts, block_size=2).collect():
+        got.setdefault(r.question_id, []).append((r.rank, r.conversation_id, r.score))
+
+    def unit(text):
+        vector = vowel_counts([text or ""])[0]
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    stored = {r.conversation_id: unit(r.full_text) for r in cf.collect()}
+    assert got.keys() == {1, 2, 5}
+    for question, text, k in [(1, "my parcel is late", 5), (2, "why", 3), (5, "reset code", len(stored))]:
+        hits = sorted(got[question])
+        true = {i: float(v @ unit(text)) for i, v in stored.items()}
+        assert [rank for rank, _, _ in hits] == list(range(1, k + 1))
+        assert len({i for _, i, _ in hits}) == k
+        assert [s for _, _, s in hits] == pytest.approx(sorted(true.values(), reverse=True)[:k], abs=1e-5)
+        assert all(true[i] == pytest.approx(s, abs=1e-5) for _, i, s in hits)
+
+
 REPLIES = [
     (1, '{"summary": "s", "customer_problem": "p", "root_cause": null, "suggested_resolution": 3, '
         '"recommended_follow_up": {"text": "x"}}'),
@@ -172,3 +203,34 @@ def test_transcripts_and_summaries(spark):
     got = {r.reply_id: r for r in generation.summarize_conversations(replies, turns).collect()}
     assert got[1].conversation_id == 7 and got[1].summary == "ok"
     assert got[2].conversation_id is None and got[2].transcript is None and got[2].summary == "x"
+
+
+def test_summaries_are_generated_from_whole_transcripts(spark, tmp_path):
+    # Made-up conversations; the generator fails on one of them.
+    turns = spark.createDataFrame(
+        [(1, 0, "customer", "Where is it? \U0001f600"), (1, 1, "agent", "On its way"), (2, 0, "customer", "please fail"),
+         (2, 1, "customer", "hello?"), (3, 0, "customer", "no"), (3, 1, "customer", "answer")],
+        "conversation_id long, turn_index int, speaker string, text string")
+
+    def last_agent_line(prompt, max_tokens):
+        if "please fail" in prompt:
+            raise RuntimeError("generator unavailable")
+        told = [line for line in prompt.split("\n") if line.startswith("Agent: ")]
+        return json.dumps({"summary": told[-1], "root_cause": max_tokens}) if told else "nobody replied"
+
+    got = {r.conversation_id: r for r in generation.generate_summaries(turns, last_agent_line, str(tmp_path / "cache")).collect()}
+    assert got[1].transcript == "Customer: Where is it? \U0001f600\nAgent: On its way"
+    assert (got[1].summary, got[1].root_cause, got[1].error) == ("Agent: On its way", "500", None)
+    assert got[2].summary is None and "unavailable" in got[2].error
+    assert got[3].summary == "nobody replied" and got[3].error is None
+
+
+def test_answers_see_their_question_and_hits_in_place(spark, tmp_path):
+    questions = spark.createDataFrame([(1, "Where is it?"), (2, None), (3, "Why?")], "question_id long, question string")
+    hits = spark.createDataFrame([(1, 2, 8, "Other", "second"), (1, 1, 9, "Refund", "first")],
+                                 "question_id long, rank int, conversation_id long, intent string, full_text string")
+    got = {r.question_id: r for r in generation.answer_questions(
+        questions, hits, lambda prompt, max_tokens: prompt, str(tmp_path / "cache")).collect()}
+    assert got[1].hits == [9, 8] and got[1].context == "[#9] (Refund): first\n\n[#8] (Other): second"
+    assert got[1].answer.startswith(got[1].context) and 'reply to "Where is it?"' in got[1].answer
+    assert got[2].answer is None and got[3].hits == [] and 'reply to "Why?"' in got[3].answer

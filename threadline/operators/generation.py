@@ -50,6 +50,11 @@ ROOT_CAUSE_PROMPT = (
     "Give its figures and the most plausible reason for them. Sentiment runs from -1 to 1, times are in seconds.\n"
 )
 
+SUMMARY_PROMPT = (
+    "Task: summarize the support conversation below. Reply with nothing but a JSON object whose members are the "
+    f"texts {', '.join(SUMMARY_FIELDS)}. Leave out what the conversation does not tell.\n\n"
+)
+
 _REPLY_SCHEMA = "prompt_id long, prompt string, reply string, error string"
 
 
@@ -182,6 +187,16 @@ def summarize_conversations(replies: DataFrame, turns: DataFrame) -> DataFrame:
     )
 
 
+def generate_summaries(turns: DataFrame, generator: Generator, cache_dir: str | None = None) -> DataFrame:
+    """Per conversation: transcript, the five fields of the generator's summary, and the failure of a failed call."""
+    prompts = format_transcripts(turns).select(
+        F.col("conversation_id").alias("prompt_id"), F.concat(F.lit(SUMMARY_PROMPT), "transcript").alias("prompt"))
+    replies = generate_text(prompts, generator, DEFAULT_MAX_TOKENS, cache_dir).select(
+        F.col("prompt_id").alias("conversation_id"),
+        F.substr("prompt", F.lit(len(SUMMARY_PROMPT) + 1)).alias("transcript"), _parse_replies("reply").alias("_s"), "error")
+    return replies.select("conversation_id", "transcript", *[F.col(f"_s.{f}").alias(f) for f in SUMMARY_FIELDS], "error")
+
+
 def answer_questions(questions: DataFrame, hits: DataFrame, generator: Generator,
                      cache_dir: str | None = None) -> DataFrame:
     """Per distinct question: hit ids in rank order, a cited context and a generated answer."""
@@ -197,8 +212,8 @@ def answer_questions(questions: DataFrame, hits: DataFrame, generator: Generator
     answerable = F.col("question").isNotNull() & ~F.col("question").rlike(f"^{WS}*$")
     prompts = joined.where(answerable).select(
         F.col("question_id").alias("prompt_id"),
-        F.format_string(ANSWER_PROMPT.replace("{question}", "%s").replace("{context}", "%s"),
-                        "question", "context").alias("prompt"))
+        F.format_string(ANSWER_PROMPT.replace("{context}", "%1$s").replace("{question}", "%2$s"),
+                        "context", "question").alias("prompt"))
     answers = generate_text(prompts, generator, ANSWER_MAX_TOKENS, cache_dir)
     return joined.join(answers.select(F.col("prompt_id").alias("question_id"), F.col("reply").alias("answer")),
                        "question_id", "left").select("question_id", "hits", "context", "answer")
