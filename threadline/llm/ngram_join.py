@@ -148,8 +148,9 @@ class PointTree:
         places = np.arange(len(self._levels[-1][0]))
         for level in range(len(self._levels) - 1, -1, -1):
             tops, least, most = self._levels[level]
-            near = np.clip(size, least[places], most[places])
-            places = places[_may_link(np.minimum(tops[places], point).sum(axis=1), near, np.full(len(places), size))]
+            overlap = np.minimum(tops[places], point).sum(axis=1)
+            best = np.clip(np.minimum(overlap, size), least[places], most[places])  # the size at which this overlap links most easily
+            places = places[_may_link(overlap, best, np.full(len(places), size))]
             if level:
                 below = (places[:, None] * LEAF + np.arange(LEAF)).ravel()
                 places = below[below < len(self._levels[level - 1][0])]
