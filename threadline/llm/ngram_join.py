@@ -108,9 +108,11 @@ def _prepared(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 keys = keys[np.lexsort((keys, owners))]
                 needed = sizes - -(-PERCENT * sizes // 100) + 1
                 routed = []
+                named = part.column("doc_id").is_valid().to_pylist()  # rows without an id are linked with nothing
                 for row, twin in enumerate(zip(twin_a.tolist(), twin_b.tolist(), strict=True)):
-                    first = sizes[row] > 0 and twin not in seen
-                    seen.add(twin)
+                    first = named[row] and sizes[row] > 0 and twin not in seen
+                    if named[row]:
+                        seen.add(twin)
                     routed.append(keys[firsts[row]:firsts[row] + needed[row]].view(np.int64) if first else [])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(twin_a), pa.array(twin_b),
