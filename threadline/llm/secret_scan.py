@@ -67,6 +67,19 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """Text before and after a candidate, with further copies of it blanked: a key is no less novel for standing twice.
+
+    Copies are those of its longest part between equal signs, so that ``key=...`` and the bare key count as one.
+    """
+    copy = max(text[start:end].split("="), key=len)
+    if len(copy) < ASSIGNED_CHARS:
+        copy = text[start:end]
+    reach = AROUND_CHARS + len(copy)  # copies that cross the border are seen whole
+    before, after = (part.replace(copy, " " * len(copy)) for part in (text[max(0, start - reach):start], text[end:end + reach]))
+    return before[-AROUND_CHARS:], after[:AROUND_CHARS]
+
+
 def novel_spans(text: str, known: list[Span], meter: NoveltyMeter) -> list[Span]:
     """Further strings in a sensitive place that their surroundings do not explain."""
     if not SENSITIVE.search(text):
@@ -78,7 +91,8 @@ def novel_spans(text: str, known: list[Span], meter: NoveltyMeter) -> list[Span]
             continue
         if not SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start):
             continue
-        added = meter.added_bytes(text[max(0, start - AROUND_CHARS):start], hit.group(), text[end:end + AROUND_CHARS])
+        before, after = _surroundings(text, start, end)
+        added = meter.added_bytes(before, hit.group(), after)
         if added >= NOVEL_SHARE * (end - start):
             found.append((start, 3, end))
     return found
