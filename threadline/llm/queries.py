@@ -64,11 +64,11 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the weighted mix of sources takes from every document."""
+    """How many words the weighted mix of sources takes from every document, and in which slots they stand."""
     docs = _table(spark, folder, "documents")
     mixed = source_mixing.mix_documents(docs, source_weights(docs))
-    return mixed.withColumn("taken", F.aggregate("passes", F.lit(0).cast("long"), lambda total, part: total + part)).select(
-        "doc_id", "size", "source_size", "target", "taken", "passes")
+    return mixed.withColumn("taken", F.aggregate("pieces.words", F.lit(0).cast("long"), lambda total, part: total + part)).select(
+        "doc_id", "size", "source_size", "target", "taken", "passes", F.col("pieces").alias("slots"))
 
 
 def tokenizer_file() -> str:

@@ -4,7 +4,8 @@ Each source's documents are shuffled by a hash and laid end to end, then cut
 into blocks of equally many words. Slot t of the mix belongs to the source
 into whose share of [0, 1) the t-th golden-ratio point falls, so every
 stretch of the mix holds the sources close to their weights. A source's r-th
-slot takes its r-th block; a source that runs out starts again.
+slot takes its r-th block; a source that runs out starts again. Slots in order,
+and the pieces of documents in order of their place in the slot, are the mix.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
 
     ``sources`` has source_no, source_size and target. Every source gets
     exactly the slots that its target needs: the few that the points leave
-    out close the schedule, surplus ones are dropped.
+    out close the schedule, surplus ones are dropped. No two slots have the
+    same number, and numbers of dropped ones are not used again.
     """
     plan = (sources.withColumn("goal", F.floor("target")).where("goal > 0")
             .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
@@ -105,7 +107,7 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     everything = Window.partitionBy()
     plan = (plan.withColumn("high", F.sum("slots").over(ordered) / F.sum("slots").over(everything) * POINT_RANGE)
             .withColumn("low", F.coalesce(F.lag("high").over(ordered), F.lit(0.0))))
-    total = plan.agg(F.coalesce(F.sum("slots"), F.lit(0)).alias("slots")).first()["slots"]
+    total, sources_end = plan.agg(F.coalesce(F.sum("slots"), F.lit(0)), F.coalesce(F.max("source_no") + 1, F.lit(1))).first()
     width = POINT_RANGE // CELLS
     shares = plan.select("source_no", "low", "high", F.explode(F.sequence(
         F.floor(F.col("low") / width), F.least(F.floor(F.col("high") / width), F.lit(CELLS - 1)))).alias("cell"))
@@ -118,8 +120,8 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     counts = ranked.groupBy("source_no").agg(F.count("*").alias("given"))
     missing = (plan.join(counts, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0)))
                .where("given < slots")
-               .select((F.lit(total) + F.col("source_no")).alias("slot"), "source_no",
-                       F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank")))
+               .select("source_no", "given", F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank"))
+               .select((total + (F.col("rank") - F.col("given")) * sources_end + F.col("source_no")).alias("slot"), "source_no", "rank"))
     return (ranked.unionByName(missing).join(plan, "source_no").where("rank < slots")
             .withColumn("pass_no", F.floor(F.col("rank") / F.col("blocks")))
             .withColumn("block", F.col("rank") % F.col("blocks"))
@@ -131,15 +133,17 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
 
 def mix_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
-    """How many words of each document row every pass of the mix takes.
+    """Where each document row stands in the mix, and how many of its words every pass takes.
 
     ``docs`` has doc_id, text and source; ``weights`` has source (null counts
     as a source of its own) and a positive weight, one row per source.
-    Returns doc_id, size, source_size, target and ``passes``: an array of the
+    Returns doc_id, size, source_size, target, ``passes``: an array of the
     words taken in the first pass, in the second and so on, empty when none
-    are. A document is taken from its start. Null and empty texts have size 0
-    and are never taken; repeated rows count each for itself. The same input
-    gives the same mix.
+    are, and ``pieces``: which words of the document (``start``, ``words``)
+    stand in which ``slot``, after how many other words of it (``place``).
+    All pieces by slot and place are the mix. A document is taken from its
+    start. Null and empty texts have size 0 and are never taken; repeated rows
+    count each for itself. The same input gives the same mix.
     """
     spark = docs.sparkSession
     sized = stage(docs.select("doc_id", "source", count_words("text").alias("size")), scratch_path(spark, "mix-sizes"))
@@ -158,23 +162,31 @@ def mix_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
         F.floor(F.col("before") / block_words), F.floor((F.col("before") + F.col("size") - 1) / block_words)))).alias("block"))
     start = F.greatest(F.col("before") - F.col("block") * block_words, F.lit(0))
     end = F.least(F.col("before") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
+    row = ["source_no", "order_bucket", "row_no", "doc_id", "size"]
+    piece = F.struct((F.col("block") * block_words + start - F.col("before")).alias("start"), "slot", start.alias("place"),
+                     F.col("taken").alias("words"))
     taken = (pieces.join(slot_schedule(sources, block_words), ["source_no", "block"], "left")
              .withColumn("taken", F.greatest(F.least(end, F.coalesce("words", F.lit(0))) - start, F.lit(0)))
-             .groupBy("source_no", "order_bucket", "row_no", "doc_id", "size", "pass_no")
-             .agg(F.coalesce(F.sum("taken"), F.lit(0)).alias("taken")))
-    passes = taken.groupBy("source_no", "order_bucket", "row_no", "doc_id", "size").agg(
-        F.array_sort(F.collect_list(F.when(F.col("taken") > 0, F.struct("pass_no", "taken")))).alias("passes"))
+             .groupBy(*row, "pass_no")
+             .agg(F.sum("taken").alias("taken"), F.array_sort(F.collect_list(F.when(F.col("taken") > 0, piece))).alias("pieces")))
+    passes = taken.groupBy(*row).agg(
+        F.array_sort(F.collect_list(F.when(F.col("taken") > 0, F.struct("pass_no", "taken", "pieces")))).alias("passes"))
     return passes.join(sources.select("source_no", "source_size", "target"), "source_no").select(
-        "doc_id", "size", "source_size", "target", F.col("passes.taken").alias("passes"))
+        "doc_id", "size", "source_size", "target", F.col("passes.taken").alias("passes"),
+        F.flatten("passes.pieces").alias("pieces"))
 
 
-def mixed_texts(docs: DataFrame, weights: DataFrame, total_share: float = 1.5) -> DataFrame:
-    """The documents of the mix: a row of ``docs`` for each pass that takes it, its text cut to the words taken.
+def mixed_texts(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
+                block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix in its order: a row of ``docs`` for each pass that takes it, its text cut to the words taken.
 
-    Rows that share a doc_id are taken alike.
+    A document that goes on in its source's next slot stays whole, at the place
+    of its first word. Rows that share a doc_id are taken alike.
     """
-    taken = (mix_documents(docs, weights, total_share).groupBy("doc_id").agg(F.max("passes").alias("passes"))
-             .select(F.col("doc_id").alias("taken_id"), F.explode("passes").alias("taken_words")))
+    taken = (mix_documents(docs, weights, total_share, block_words).groupBy("doc_id").agg(F.max(F.struct("passes", "pieces")).alias("most"))
+             .select(F.col("doc_id").alias("taken_id"), F.explode(F.arrays_zip(
+                 F.col("most.passes").alias("words"), F.filter("most.pieces", lambda piece: piece["start"] == 0).alias("first"))).alias("part"))
+             .select("taken_id", F.col("part.words").alias("taken_words"), "part.first.slot", "part.first.place"))
     cut = F.arrow_udf(first_words, StringType())("text", "taken_words")
     return (docs.where("text is not null").join(taken, F.col("doc_id") == F.col("taken_id"))
-            .withColumn("text", cut).select(*docs.columns))
+            .orderBy(taken["slot"], taken["place"], "doc_id").withColumn("text", cut).select(*docs.columns))
