@@ -1,7 +1,8 @@
 """Pack documents into training windows next to documents on the same subject.
 
-Documents are dealt into shards, and each shard builds an inverted index with
-BM25 weights. The next unused document seeds a window; the index returns its
+Documents are dealt into shards by subject, so that a document's neighbours are
+mostly in its own shard however many there are. Each shard weighs its terms by
+BM25. The next unused document seeds a window; the index returns its
 unused neighbours, best first, and they fill the window. The document that
 crosses the window's end is cut there, and its rest seeds the next window, so
 only the last window of a shard is padded.
@@ -23,7 +24,8 @@ from threadline.session import scratch_path, stage
 
 WINDOW = 4_096
 SHARD_TOKENS = 1_500_000
-QUERY_TERMS = 24
+SAMPLED_PER_SHARD = 48
+DIRECTIONS = 64
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -68,30 +70,113 @@ def _document_counts(tokens: DataFrame, dtype: np.dtype, vocabulary: int) -> np.
     return counts
 
 
+def subject_vectors(documents: list[np.ndarray], rarity: np.ndarray) -> np.ndarray:
+    """A unit vector per document: its weighted terms, each a fixed random direction, so that shared terms bring vectors close."""
+    directions = np.random.default_rng(0).standard_normal((len(rarity), DIRECTIONS), np.float32)
+    vectors = np.empty((len(documents), DIRECTIONS), np.float32)
+    for row, document in enumerate(documents):
+        terms, counts = np.unique(document, return_counts=True)
+        vectors[row] = (rarity[terms] * counts / (counts + SATURATION)).astype(np.float32) @ directions[terms]
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+class SubjectTree:
+    """Halves a sample again and again where it varies most, until each group has about one shard's share of its tokens.
+
+    Groups that cannot be halved, such as many copies of one text, keep several
+    shares: ``parts`` tells over how many shards each group is spread.
+    """
+
+    def __init__(self, vectors: np.ndarray, tokens: np.ndarray, shards: int) -> None:
+        self._axes, self._borders, self._children = [], [], []
+        self._depth = 0
+        self._share = tokens.sum() / shards
+        self._grow(vectors, tokens, 0)
+        self._axes, self._borders, self._children = np.array(self._axes, np.float32), np.array(self._borders), np.array(self._children)
+        shares = np.bincount(self.groups(vectors), tokens, len(self._axes)) / self._share
+        self.parts = np.maximum(np.ceil(shares / 2), 1).astype(np.int64)
+
+    def _grow(self, vectors: np.ndarray, tokens: np.ndarray, depth: int) -> int:
+        node = len(self._axes)
+        self._axes.append(np.zeros(DIRECTIONS))
+        self._borders.append(0.0)
+        self._children.append((node, node))
+        self._depth = max(self._depth, depth)
+        if tokens.sum() < 1.5 * self._share or len(vectors) < 2:
+            return node
+        axis = np.linalg.eigh(np.cov(vectors, rowvar=False))[1][:, -1].astype(np.float32)
+        along = (vectors * axis).sum(axis=1)
+        order = np.argsort(along, kind="stable")
+        middle = np.searchsorted(np.cumsum(tokens[order]), tokens.sum() / 2)
+        near = along[order[max(middle, 1) - 1:middle + 2]]
+        border = float(near[:-1][np.diff(near).argmax()] + near[1:][np.diff(near).argmax()]) / 2 if len(near) > 1 else float(near[0])
+        upper = along > border
+        if upper.all() or not upper.any() or np.ptp(along) < 1e-4:
+            return node
+        self._axes[node], self._borders[node] = axis, border
+        self._children[node] = (self._grow(vectors[~upper], tokens[~upper], depth + 1), self._grow(vectors[upper], tokens[upper], depth + 1))
+        return node
+
+    def groups(self, vectors: np.ndarray) -> np.ndarray:
+        """The group of each vector."""
+        nodes = np.zeros(len(vectors), np.int64)
+        for _ in range(self._depth):
+            upper = (vectors * self._axes[nodes]).sum(axis=1) > self._borders[nodes]
+            nodes = self._children[nodes, upper.astype(int)]
+        return nodes
+
+
+def _dealt(tokens: DataFrame, dtype: np.dtype, rarity: np.ndarray, documents: int, shards: int) -> DataFrame:
+    """Add ``shard``: documents on one subject share one, and every shard has about equally many tokens."""
+    if shards == 1:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for batch in batches:
+            yield batch, subject_vectors([np.frombuffer(value.as_buffer(), dtype) for value in batch.column("tokens")], rarity)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in vectors(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("n_tokens"), pa.array([row.tobytes() for row in found], pa.binary())],
+                                             ["n_tokens", "vector"])
+
+    one_in = max(1, documents // (SAMPLED_PER_SHARD * shards))
+    rows = (tokens.where(F.pmod(F.xxhash64("n_tokens", "doc_id"), F.lit(one_in)) == 0)
+            .mapInArrow(sample, "n_tokens long, vector binary").orderBy("vector").toPandas())
+    if rows.empty:
+        return tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(shards)))
+    tree = SubjectTree(np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, DIRECTIONS), rows["n_tokens"].to_numpy(float), shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in vectors(batches):
+            groups = tree.groups(found)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(groups), pa.array(tree.parts[groups])],
+                                             [*batch.schema.names, "subject", "parts"])
+
+    return (tokens.mapInArrow(deal, "doc_id long, n_tokens long, tokens binary, subject long, parts long")
+            .withColumn("shard", F.col("subject") + len(tree.parts) * F.pmod(F.xxhash64("doc_id", "n_tokens"), "parts"))
+            .drop("subject", "parts"))
+
+
 class ShardIndex:
-    """Inverted index of one shard's documents with BM25 weights."""
+    """Terms of one shard's documents with BM25 weights."""
 
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray) -> None:
         lengths = np.array([len(document) for document in documents])
         owners = np.repeat(np.arange(len(documents)), lengths)
-        keys, counts = np.unique(np.concatenate(documents).astype(np.int64) * len(documents) + owners, return_counts=True)
-        terms, self._owners = np.divmod(keys, len(documents))
+        keys, counts = np.unique(owners * len(rarity) + np.concatenate(documents), return_counts=True)
+        owners, self._terms = np.divmod(keys, len(rarity))
         damped = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
-        self._weights = rarity[terms] * counts * (SATURATION + 1) / (counts + damped[self._owners])
-        self._terms, self._first = np.unique(terms, return_index=True)
-        self._first = np.append(self._first, len(terms))
-        by_document = np.lexsort((-self._weights, self._owners))
-        self._by_document = np.searchsorted(self._terms, terms[by_document])
-        self._borders = np.searchsorted(self._owners[by_document], np.arange(len(documents) + 1))
-        self._size = len(documents)
+        self._weights = (rarity[self._terms] * counts * (SATURATION + 1) / (counts + damped[owners])).astype(np.float32)
+        self._borders = np.searchsorted(owners, np.arange(len(documents) + 1))
+        self._asked = np.zeros(len(rarity), np.float32)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share the seed's most telling terms, best first."""
-        low = self._borders[seed]
-        places = [slice(self._first[term], self._first[term + 1])
-                  for term in self._by_document[low:min(low + QUERY_TERMS, self._borders[seed + 1])]]
-        scores = np.bincount(np.concatenate([self._owners[place] for place in places]),
-                             np.concatenate([self._weights[place] for place in places]), self._size)
+        """Unused documents that share terms with the seed, best first by all shared terms."""
+        terms = self._terms[self._borders[seed]:self._borders[seed + 1]]
+        self._asked[terms] = 1
+        scores = np.add.reduceat(self._weights * self._asked[self._terms], self._borders[:-1])
+        self._asked[terms] = 0
         found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 
@@ -129,12 +214,14 @@ def pack_shard(documents: list[np.ndarray], rarity: np.ndarray, window: int) ->
     return pieces
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 2,
+                   shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pieces of all document rows, packed into sequences of at most ``window`` ids.
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and the
     piece's ``ids`` as little-endian unsigned 32-bit values. Null and empty
     texts consist of ``end_id`` alone; a repeated row is packed like any other.
+    Each task packs about ``shard_tokens`` ids.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -144,7 +231,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
     totals = tokens.agg(F.count("*").alias("documents"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens")).first()
     counts = _document_counts(tokens, dtype, vocabulary)
     rarity = np.log(1 + (totals["documents"] - counts + 0.5) / (counts + 0.5)).astype(np.float32)
-    shards = max(1, -(-totals["tokens"] // SHARD_TOKENS))
+    shards = max(1, -(-totals["tokens"] // shard_tokens))
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("n_tokens", "ascending")])
@@ -156,5 +243,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
         return pa.table([rows.column("doc_id").take(pa.array(at)), start, length, rows.column("n_tokens").take(pa.array(at)),
                          sequence + (shard << 32), offset, pa.array(ids, pa.binary())], schema=PIECES)
 
-    return (tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(shards))).groupBy("shard")
+    return (_dealt(tokens, dtype, rarity, totals["documents"], shards).groupBy("shard")
             .applyInArrow(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"))
