@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline.llm import ngram_join, quality_rules, queries, retrieval_packing, secret_scan, source_mixing
@@ -23,10 +23,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
+    """One row, of the document with the smallest id, of each group of near duplicates; rows without id all stay."""
     groups = ngram_join.near_duplicate_groups(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    text = F.xxhash64("text")
+    rows = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), text)).orderBy(text)
+    return (docs.join(copies, "doc_id", "left_anti").withColumn("row_no", F.row_number().over(rows))
+            .where("row_no = 1 or doc_id is null").select(*docs.columns))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
