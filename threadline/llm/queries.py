@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline.llm import (compression_quality, language_mixture, ngram_join, quality_rules, retrieval_packing,
-                            secret_scan, source_mixing, substring_dedup, vector_search)
+                            secret_scan, source_mixing, substring_dedup, token_files, vector_search)
+from threadline.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +93,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return ngram_join.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in files of packed ids, and a checksum of the ids read back from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(_table(spark, folder, "documents"), path,
+                             os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE), end_id=0)
+    stored = token_files.read_tokens(spark, path)
+    n_tokens = F.floor(F.octet_length("ids") / 4)
+    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
