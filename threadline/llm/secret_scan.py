@@ -24,7 +24,8 @@ ASSIGNMENT = re.compile(
 ASSIGNED_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 SENSITIVE = re.compile(r"secret|passw|passphrase|pwd|token|auth|credential|private|signature|bearer|api.?key|access.?key",
                        re.I | re.A)
 IDENTIFIERS = (b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ undefined placeholder changeme "
@@ -84,10 +85,13 @@ def novel_spans(text: str, known: list[Span], meter: NoveltyMeter) -> list[Span]
     """Further strings in a sensitive place that their surroundings do not explain."""
     if not SENSITIVE.search(text):
         return []
-    found = []
+    found, ahead, covered = [], 0, 0
     for hit in CANDIDATE.finditer(text):
         start, end = hit.span()
-        if any(low < end and start < high for low, _, high in known):
+        while ahead < len(known) and known[ahead][0] < end:
+            covered = max(covered, known[ahead][2])
+            ahead += 1
+        if start < covered or not (DIGIT.search(text, start, end) and LETTER.search(text, start, end)):
             continue
         if not SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start):
             continue
