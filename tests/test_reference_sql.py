@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from threadline.functions import text as tx
-from threadline.operators import cleaning, enrichment, features, reports, rollups, service, threading
+from threadline.operators import cleaning, enrichment, features, reply_trees, reports, rollups, service, threading
 from threadline.operators import cleaning_sql as C
 from threadline.operators import features_sql as FS
 from threadline.operators import rollups_sql as R
+from threadline.operators import service_sql as S
 from threadline.plans import jobs
 from threadline.session import scratch_path, stage
 from threadline.sources.tables import read_input
@@ -123,6 +124,13 @@ def test_service_levels(prepared):
     openers = threading.find_openers(p.clean)
     check(p, service.unanswered_openers_weekly(openers, p.chains), FS.UNANSWERED_OPENERS_WEEKLY_SQL)
     check(p, service.agent_handovers(p.turns), FS.AGENT_HANDOVERS_SQL)
+    check(p, service.repeat_contacts(p.cf), S.REPEAT_CONTACTS_SQL)
+    check(p, service.peak_waiting_by_day(p.turns), S.PEAK_WAITING_BY_DAY_SQL)
+
+
+def test_reply_trees(prepared):
+    p = prepared
+    check(p, reply_trees.reply_trees(p.clean, p.turns), S.REPLY_TREES_SQL)
 
 
 def test_conversation_parts(prepared):

@@ -152,6 +152,14 @@ def test_sentiment_matches_rules(spark, text):
     assert got == pytest.approx(rule_loop_score(text, LEXICON), abs=1e-4)
 
 
+def test_one_long_word_in_capitals_is_scored(spark):
+    texts = ["good " + "A" * 100_000, "good " + "1'" * 50_000, "g GOOD" + "'1" * 50_000 + "D", "x 1'G1'OOD", "x G1'"]
+    df = spark.createDataFrame([(text,) for text in texts], "t string")
+    got = [row[0] for row in df.select(sentiment_score(F.col("t"), lexicon_literal({**LEXICON, "1'g1'ood": 1.9, "g1'": 1.9}))).collect()]
+    plain, loud = rule_loop_score("good", LEXICON), rule_loop_score("GOOD x", LEXICON)
+    assert got == pytest.approx([plain, plain, 0.0, loud, plain], abs=1e-4)
+
+
 def test_lexicon_table_finds_every_term(spark):
     # Made-up terms for the test, with non-ASCII and apostrophes.
     entries = {f"w{i}": float(i % 7) - 3 for i in range(300)}

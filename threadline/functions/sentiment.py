@@ -32,8 +32,8 @@ NORMALIZATION_ALPHA = 15
 NEGATION_WORDS = ["not", "no", "never", "cannot"]
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}']+"
-# At least two letters, every letter upper case.
-ALL_CAPS_TOKEN = r"^[\p{Nd}']*(\p{Lu}[\p{Nd}']*){2,}$"
+# At least two letters, every letter upper case. No group repeats, so that a token of any length is read in one pass.
+ALL_CAPS_TOKEN = r"^(?=[\p{Nd}']*+\p{Lu}[\p{Nd}']*+\p{Lu})[\p{Lu}\p{Nd}']++$"
 
 _DEC = "decimal(38,9)"
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from threadline.functions import text as tx
 from threadline.functions.intent import INTENT_LABELS
-from threadline.operators import cleaning, enrichment, features, generation, reports, rollups, segments, service, threading
+from threadline.operators import (cleaning, enrichment, features, generation, reply_trees as trees, reports, rollups, segments,
+                                  service, threading)
 from threadline.operators import topics as topic_ops
 from threadline.operators import vectors
 from threadline.session import scratch_path, stage
@@ -427,3 +428,15 @@ def unanswered_openers_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def agent_handovers(spark: SparkSession, root: str) -> DataFrame:
     return service.agent_handovers(thread_turns(spark, root))
+
+
+def repeat_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return service.repeat_contacts(features_table(spark, root))
+
+
+def peak_waiting_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return service.peak_waiting_by_day(thread_turns(spark, root))
+
+
+def reply_trees(spark: SparkSession, root: str) -> DataFrame:
+    return trees.reply_trees(clean_table(spark, root), thread_turns(spark, root))
