@@ -95,9 +95,9 @@ def kept_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected_rows(classified: DataFrame) -> DataFrame:
-    """The rejected rows among classified rows, with their reason."""
-    return classified.where(F.col("reason").isNotNull()).select("row_seq", "tweet_id", "reason", "text")
+def rejected_rows(classified: DataFrame, *more: str) -> DataFrame:
+    """The rejected rows among classified rows, with their reason and any ``more`` columns."""
+    return classified.where(F.col("reason").isNotNull()).select("row_seq", "tweet_id", "reason", "text", *more)
 
 
 def quarantine_rejected_messages(tweets: DataFrame) -> DataFrame:

@@ -132,8 +132,8 @@ MODEL_LABEL_TARGETS = {"GPE": "location", "LOC": "location", "ORG": "company",
                        "MONEY": "money", "DATE": "date", "PRODUCT": "product"}
 
 
-def model_entity_tagging(texts: DataFrame, model) -> DataFrame:
-    """Entity lists from a caller's model ``model(texts: pd.Series) -> list of [(span, label)]``.
+def model_entities(text: str | Column, model) -> Column:
+    """Struct of the five entity lists that ``model(texts: pd.Series) -> list of [(span, label)]`` finds in a text.
 
     Runs in Arrow batches; labels map to the five lists, other labels are
     dropped, each list keeps distinct spans found in the text in first-seen order.
@@ -153,5 +153,20 @@ def model_entity_tagging(texts: DataFrame, model) -> DataFrame:
             rows.append(lists)
         return pd.DataFrame(rows, columns=ENTITY_LISTS)
 
-    return texts.select("conversation_id", tag(F.col("full_text")).alias("_e")).select(
+    return tag(F.col(text) if isinstance(text, str) else text)
+
+
+def model_intent(text: str | Column, model) -> Column:
+    """The label that ``model(texts: pd.Series)`` gives each text, in Arrow batches."""
+
+    @F.pandas_udf("string")
+    def label(batch: pd.Series) -> pd.Series:
+        return pd.Series(model(batch.fillna("")), index=batch.index, dtype=object)
+
+    return label(F.col(text) if isinstance(text, str) else text)
+
+
+def model_entity_tagging(texts: DataFrame, model) -> DataFrame:
+    """Entity lists of each conversation text from a caller's model (see ``model_entities``)."""
+    return texts.select("conversation_id", model_entities("full_text", model).alias("_e")).select(
         "conversation_id", *[F.col(f"_e.{k}").alias(k) for k in ENTITY_LISTS])

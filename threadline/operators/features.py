@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.intent import keyword_intent
-from threadline.functions.entities import gazetteer_spans
-from threadline.operators.enrichment import entity_record, load_gazetteer
-
+from threadline.functions.entities import gazetteer_spans, order_numbers, with_known_products
+from threadline.operators.enrichment import entity_record, load_gazetteer, model_entities, model_intent
 
 
 def _seconds(later: Column, earlier: Column) -> Column:
@@ -105,8 +104,13 @@ def conversation_intent(turns: DataFrame) -> DataFrame:
         .withColumn("intent", keyword_intent("opener_text"))
 
 
-def conversation_features(scored_turns: DataFrame, gazetteer: DataFrame | list) -> DataFrame:
-    """The central table, one row per conversation, from scored flat turns."""
+def conversation_features(scored_turns: DataFrame, gazetteer: DataFrame | list, intent_model=None, entity_model=None) -> DataFrame:
+    """The central table, one row per conversation, from scored flat turns.
+
+    ``intent_model`` (see ``model_intent``) labels the first customer turn in
+    place of the keyword rules; ``entity_model`` (see ``model_entities``) tags
+    the full text in place of the gazetteer. Known products are added to either.
+    """
     base = _with_next_turn(scored_turns).groupBy("conversation_id").agg(
         *_profile_aggs(),
         _first_response_agg(),
@@ -115,17 +119,23 @@ def conversation_features(scored_turns: DataFrame, gazetteer: DataFrame | list)
         _opener_text_agg(),
         _ordered_text().alias("full_text"),
     )
-    pairs = gazetteer if isinstance(gazetteer, list) else load_gazetteer(gazetteer)
-    # The gazetteer scan is one column that the product, location and company lists all read.
-    base = base.withColumn("_spans", gazetteer_spans("full_text", pairs))
-    ents = entity_record(F.col("full_text"), pairs, F.col("_spans"))
+    # Entities are one column that the product, location and order number lists all read.
+    if entity_model:
+        base = base.withColumn("_found", model_entities("full_text", entity_model))
+        ents = {"product": with_known_products(F.col("_found.product"), "full_text"), "location": F.col("_found.location"),
+                "order_number": order_numbers("full_text")}
+    else:
+        pairs = gazetteer if isinstance(gazetteer, list) else load_gazetteer(gazetteer)
+        base = base.withColumn("_spans", gazetteer_spans("full_text", pairs))
+        ents = entity_record(F.col("full_text"), pairs, F.col("_spans"))
+    intent = model_intent("opener_text", intent_model) if intent_model else keyword_intent("opener_text")
     return base.select(
         "conversation_id", "started_at", "customer_id", "agent_id",
         "num_messages", "num_customer_messages", "num_agent_messages", "avg_message_length",
         "first_response_time_sec", "resolution_time_sec",
         "initial_sentiment", "final_sentiment",
         (F.col("final_sentiment") - F.col("initial_sentiment")).alias("sentiment_improvement"),
-        keyword_intent("opener_text").alias("intent"),
+        intent.alias("intent"),
         ents["product"].alias("products"),
         ents["location"].alias("locations"),
         ents["order_number"].alias("order_numbers"),
