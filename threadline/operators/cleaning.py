@@ -16,12 +16,42 @@ RAW_COLUMNS = [
     "response_tweet_id", "in_response_to_tweet_id", "row_seq",
 ]
 
+SLICES = 1024
+
+
+def _position_of_row(positions: DataFrame, n: int) -> tuple[int, int]:
+    """The ``n``-th smallest ``row_seq``, and how many of the first ``n`` rows hold it.
+
+    Every pass counts the rows in ``SLICES`` slices of the range that is left
+    and goes on with the slice that holds the row, so no task sorts anything
+    and the caller receives a few counts only.
+    """
+    low, high = positions.agg(F.min("row_seq"), F.max("row_seq")).first()
+    while low < high:
+        width = (high - low) // SLICES + 1
+        held = positions.where(F.col("row_seq").between(low, high)).groupBy(
+            F.expr(f"(row_seq - {low}) div {width}").alias("slice")).count().collect()
+        for part, rows in sorted(tuple(row) for row in held):
+            if rows >= n:
+                low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+                break
+            n -= rows
+    return low, n
+
 
 def scan_first_rows(tweets: DataFrame, n: int) -> DataFrame:
-    """The ``n`` rows earliest in export order, unchanged (a cap for huge inputs)."""
+    """The ``n`` rows earliest in export order, unchanged (a cap for huge inputs).
+
+    Rows without a position are left out. Rows that share a position are
+    copies, so any of them may stand for the others at the border.
+    """
     if n < 1:
         raise ValueError("n must be a positive integer")
-    return tweets.orderBy("row_seq").limit(n)
+    placed = tweets.where(F.col("row_seq").isNotNull())
+    if placed.count() <= n:
+        return placed
+    last, copies = _position_of_row(placed.select("row_seq"), n)
+    return placed.where(F.col("row_seq") < last).unionByName(placed.where(F.col("row_seq") == last).limit(copies))
 
 
 def dedup_messages(tweets: DataFrame) -> DataFrame:
