@@ -125,6 +125,7 @@ def test_service_levels(prepared):
     check(p, service.unanswered_openers_weekly(openers, p.chains), FS.UNANSWERED_OPENERS_WEEKLY_SQL)
     check(p, service.agent_handovers(p.turns), FS.AGENT_HANDOVERS_SQL)
     check(p, service.repeat_contacts(p.cf), S.REPEAT_CONTACTS_SQL)
+    check(p, service.stock_replies(p.turns), S.STOCK_REPLIES_SQL)
     check(p, service.peak_waiting_by_day(p.turns), S.PEAK_WAITING_BY_DAY_SQL)
 
 

@@ -2,6 +2,9 @@
 
 import datetime
 import math
+import random
+import time
+
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -104,6 +107,32 @@ def test_gazetteer_spans_leftmost_longest(spark):
     assert row["product"] == ["Voltaro Neo 5"]
 
 
+def test_prefix_tree_finds_what_a_longest_first_alternation_finds():
+    # Made-up phrases over few letters, so that many begin alike or contain each other.
+    pick = random.Random(6)
+    phrases = ["".join(pick.choices("ab .+", k=pick.randint(1, 6))) for _ in range(200)]
+    text = "".join(pick.choices("ab .+", k=5000))
+    plain = "|".join(regex.escape(phrase) for phrase in sorted(set(phrases), key=len, reverse=True))
+    guards = ent.NOT_AFTER_ALNUM + "(?:%s)" + ent.NOT_BEFORE_ALNUM
+    assert regex.findall(ent.gazetteer_pattern(phrases), text) == regex.findall(guards % plain, text)
+    assert ent.gazetteer_pattern(["", ""]) is None
+
+
+def test_tagging_takes_no_longer_with_many_phrases(spark):
+    # Made-up names; a second list is five hundred times as long.
+    few = [(f"Brand{number} Lamp", "PRODUCT") for number in range(40)]
+    many = few + [(f"Brand{number} Chair", "ORG") for number in range(20_000)]
+    texts = spark.range(20_000).select(F.concat(F.lit("my Brand"), F.col("id") % 60, F.lit(" Lamp and Brand7 Chair "), F.lit("is late " * 20)).alias("t"))
+    seconds = []
+    for pairs in (few, many, few, many):
+        columns = [column.alias(name) for name, column in ent.name_spans("t", pairs).items()]
+        started = time.perf_counter()
+        found = texts.select(*columns).agg(F.sum(F.size("product")), F.sum(F.size("company"))).first()
+        seconds.append(time.perf_counter() - started)
+        assert tuple(found) == (sum(number % 60 < 40 for number in range(20_000)), 20_000 if pairs is many else 0)
+    assert seconds[3] < 5 * seconds[2] + 2
+
+
 def test_known_products_append(spark):
     df = spark.createDataFrame([("AirPods and iPad", []), ("MacBook Air deal", ["MacBook Air"]),
                                 ("my iPhone", ["iPhone"])], "t string, p array<string>")

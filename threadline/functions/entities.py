@@ -1,17 +1,22 @@
 """Entity spans as regular-expression column expressions.
 
-Names come from a gazetteer compiled into one alternation, longest phrase
-first, so that at each position the longest phrase wins and the scan keeps
-the leftmost span. Money amounts, dates and order codes are fixed patterns.
-Lists keep distinct strings in order of first appearance.
+Names come from a gazetteer compiled into one pattern shaped like a prefix
+tree: phrases that begin alike share a branch, so a text is read at most one
+phrase deep from each word on, however many phrases there are. A branch tries
+to go on before it ends, so that at each position the longest phrase wins and
+the scan keeps the leftmost span. Money amounts, dates and order codes are
+fixed patterns. Lists keep distinct strings in order of first appearance.
 """
 
 from __future__ import annotations
 
+import os
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadline.functions.literals import array_literal
+from threadline.functions.literals import LookupTable
 
 ALNUM = r"[\p{L}\p{N}]"
 NOT_AFTER_ALNUM = rf"(?<!{ALNUM})"
@@ -65,12 +70,22 @@ def _regex_escape(phrase: str) -> str:
     return "".join(ch if ch.isalnum() or ch == " " else "\\" + ch for ch in phrase)
 
 
+def _branches(phrases: list[str]) -> str:
+    """A pattern for sorted, distinct, non-empty phrases: one branch for each first character."""
+    branches = []
+    for _, group in groupby(phrases, key=lambda phrase: phrase[0]):
+        alike = list(group)
+        shared = os.path.commonprefix([alike[0], alike[-1]])
+        rest = [phrase[len(shared):] for phrase in alike if len(phrase) > len(shared)]
+        ends = "?" if len(rest) < len(alike) else ""
+        branches.append(_regex_escape(shared) + (_branches(rest) + ends if rest else ""))
+    return "(?:" + "|".join(branches) + ")"
+
+
 def gazetteer_pattern(phrases: list[str]) -> str | None:
-    """One alternation over every phrase, longest first, with alphanumeric guards."""
-    unique = sorted(set(p for p in phrases if p), key=lambda p: (-len(p), p))
-    if not unique:
-        return None
-    return NOT_AFTER_ALNUM + "(?:" + "|".join(_regex_escape(p) for p in unique) + ")" + NOT_BEFORE_ALNUM
+    """A prefix tree of every phrase, with alphanumeric guards; None without phrases."""
+    unique = sorted(set(phrase for phrase in phrases if phrase))
+    return NOT_AFTER_ALNUM + _branches(unique) + NOT_BEFORE_ALNUM if unique else None
 
 
 def distinct_matches(text: str | Column, pattern: str) -> Column:
@@ -105,21 +120,18 @@ def name_spans(text: str | Column, gazetteer: list[tuple[str, str]],
     ``spans`` may pass in a column already holding ``gazetteer_spans`` of the
     text, so that the scan runs once for all three lists.
     """
-    empty = F.array().cast("array<string>")
-    targets: dict[str, set[str]] = {"location": set(), "company": set(), "product": set()}
+    lists = list(dict.fromkeys(LABEL_TARGETS.values()))
+    # Each phrase maps to the lists that its labels name, one bit for each.
+    members: dict[str, int] = {}
     for phrase, label in gazetteer:
-        target = LABEL_TARGETS.get(label)
-        if target and phrase:
-            targets[target].add(phrase)
+        if phrase and label in LABEL_TARGETS:
+            members[phrase] = members.get(phrase, 0) | 1 << lists.index(LABEL_TARGETS[label])
+    if not members:
+        return {target: F.array().cast("array<string>") for target in lists}
+    table = LookupTable(members, "int")
     spans = gazetteer_spans(text, gazetteer) if spans is None else spans
-    out = {}
-    for target, members in targets.items():
-        if not members:
-            out[target] = empty
-            continue
-        allowed = array_literal(sorted(members))
-        out[target] = F.filter(spans, lambda s: F.array_contains(allowed, s))
-    return out
+    return {target: F.filter(spans, lambda span: table.lookup(span).bitwiseAND(F.lit(1 << bit)) > 0)
+            for bit, target in enumerate(lists)}
 
 
 def _equals_ignoring_case(name: str):

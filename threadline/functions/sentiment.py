@@ -16,11 +16,10 @@ summed as decimals, so the result never depends on evaluation order.
 
 from __future__ import annotations
 
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadline.functions.literals import SEPARATOR, array_literal
+from threadline.functions.literals import LookupTable
 
 # Constants of the scoring rules.
 CAPS_BOOST = 0.733          # shift away from zero for an all-capitals word
@@ -46,54 +45,7 @@ def _is_negation(word: Column) -> Column:
     return F.coalesce(word.isin(NEGATION_WORDS) | word.endswith("n't"), F.lit(False))
 
 
-# Terms per hash bucket of the lexicon table; a lookup scans one bucket.
-LEXICON_BUCKET_SIZE = 8
-_XXHASH_SEED = 42  # the seed of Spark's xxhash64
-
-
-class LexiconTable:
-    """A word-valence lexicon as a literal hash table.
-
-    A map literal is searched key by key, so a lexicon of thousands of terms
-    would cost thousands of comparisons per token. Terms are grouped into
-    buckets by ``xxhash64(term) mod buckets`` (computed here with the same
-    hash Spark uses) and laid out as three flat literals: the terms bucket by
-    bucket, their valences, and each bucket's start. A lookup hashes the word
-    and scans only its bucket's few terms; the plan holds three literals
-    whatever the lexicon's size.
-    """
-
-    def __init__(self, entries: dict[str, float]):
-        # A term holding the separator could never equal a token; leaving it out keeps the layout intact.
-        entries = {t: v for t, v in entries.items() if SEPARATOR not in t}
-        self.buckets = max(1, -(-len(entries) // LEXICON_BUCKET_SIZE))
-        groups: list[list[str]] = [[] for _ in range(self.buckets)]
-        for term in sorted(entries):
-            groups[self.bucket_of(term)].append(term)
-        terms = [t for g in groups for t in g]
-        starts, pos = [], 0
-        for g in groups:
-            starts.append(pos)
-            pos += len(g)
-        starts.append(pos)
-        self.terms = array_literal(terms, "string")
-        self.valences = array_literal([repr(float(entries[t])) for t in terms], "double")
-        self.starts = array_literal([str(x) for x in starts], "int")
-
-    def bucket_of(self, term: str) -> int:
-        h = xxhash.xxh64_intdigest(term.encode("utf-8"), seed=_XXHASH_SEED)
-        signed = h - (1 << 64) if h >= (1 << 63) else h
-        return signed % self.buckets
-
-    def lookup(self, word: Column) -> Column:
-        b = F.pmod(F.xxhash64(word), F.lit(self.buckets)).cast("int")
-        start = F.element_at(self.starts, b + 1)
-        size = F.element_at(self.starts, b + 2) - start
-        found = F.array_position(F.slice(self.terms, start + 1, size), word).cast("int")
-        return F.when(found > 0, F.element_at(self.valences, start + found))
-
-
-def sentiment_score(text: str | Column, lexicon: LexiconTable) -> Column:
+def sentiment_score(text: str | Column, lexicon: LookupTable) -> Column:
     """Compound score of ``text`` given a lexicon table."""
     t = F.col(text) if isinstance(text, str) else text
     items = F.transform(
@@ -145,6 +97,6 @@ def sentiment_score(text: str | Column, lexicon: LexiconTable) -> Column:
     return F.aggregate(items, init, step, finish)
 
 
-def lexicon_literal(entries: dict[str, float]) -> LexiconTable:
+def lexicon_literal(entries: dict[str, float]) -> LookupTable:
     """The literal hash table of a bounded lexicon."""
-    return LexiconTable(entries)
+    return LookupTable({term: float(valence) for term, valence in entries.items()}, "double")

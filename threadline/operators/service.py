@@ -40,6 +40,25 @@ def agent_handovers(turns: DataFrame) -> DataFrame:
     ).withColumn("handover_rate", F.col("handed_over") / F.col("conversations"))
 
 
+SCORE_DIGITS = "decimal(9,4)"
+
+
+def stock_replies(scored_turns: DataFrame) -> DataFrame:
+    """Agent wordings used at least twice between two customer turns, and the mean change in sentiment across them.
+
+    A wording is a turn's text with each run of digits as one '#'. Scores have
+    four decimals and are summed as decimals, so changes that cancel out give 0.
+    """
+    chain = Window.partitionBy("conversation_id").orderBy("turn_index")
+    around = [place("speaker").over(chain) == "customer" for place in (F.lag, F.lead)]
+    score = F.col("sentiment").cast(SCORE_DIGITS)
+    change = F.lead(score).over(chain) - F.lag(score).over(chain)
+    between = scored_turns.withColumn("change", F.when((F.col("speaker") == "agent") & around[0] & around[1], change))
+    return between.where("change is not null").groupBy(F.regexp_replace("text", "[0-9]+", "#").alias("template")).agg(
+        F.count("*").alias("uses"), F.count_distinct("author_id").alias("agents"), F.sum("change").alias("total")).where(
+        "uses > 1").select("template", "uses", "agents", (F.col("total").cast("double") / F.col("uses")).alias("avg_sentiment_change"))
+
+
 REPEAT_DAYS = 7
 DAY_MICROS = 86_400_000_000
 

@@ -4,7 +4,7 @@ Each states its result directly: trees by walking down from their roots,
 repeated contacts and waiting customers by comparing pairs.
 """
 
-from threadline.operators.features_sql import THREAD_CTE, over_features
+from threadline.operators.features_sql import SCORED_TURNS_CTE, THREAD_CTE, over_features
 
 REPLY_TREES_SQL = "WITH RECURSIVE " + THREAD_CTE + """,
 parents AS (
@@ -56,3 +56,15 @@ counted AS (
 )
 SELECT agent_id, CAST(start_time AS DATE) AS day, count(*) AS waits, max(waiting) AS peak_waiting
 FROM counted GROUP BY 1, 2"""
+
+STOCK_REPLIES_SQL = "WITH RECURSIVE " + SCORED_TURNS_CTE + """
+SELECT template, count(*) AS uses, count(DISTINCT author_id) AS agents,
+  CAST(sum(change) AS DOUBLE) / count(*) AS avg_sentiment_change
+FROM (
+  SELECT regexp_replace(a.text, '[0-9]+', '#', 'g') AS template, a.author_id,
+         CAST(n.sentiment AS DECIMAL(9, 4)) - CAST(p.sentiment AS DECIMAL(9, 4)) AS change
+  FROM scored_turns a
+  JOIN scored_turns p ON p.conversation_id = a.conversation_id AND p.turn_index = a.turn_index - 1
+  JOIN scored_turns n ON n.conversation_id = a.conversation_id AND n.turn_index = a.turn_index + 1
+  WHERE a.speaker = 'agent' AND p.speaker = 'customer' AND n.speaker = 'customer')
+GROUP BY template HAVING count(*) > 1"""

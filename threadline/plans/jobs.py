@@ -440,3 +440,7 @@ def peak_waiting_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_trees(spark: SparkSession, root: str) -> DataFrame:
     return trees.reply_trees(clean_table(spark, root), thread_turns(spark, root))
+
+
+def stock_replies(spark: SparkSession, root: str) -> DataFrame:
+    return service.stock_replies(scored_turns(spark, root))
