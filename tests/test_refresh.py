@@ -13,6 +13,7 @@ from threadline.plans.pipeline import run_pipeline
 from threadline.session import scratch_path
 from threadline.sources import stored
 from threadline.sources.tables import read_input
+from threadline.streaming.conversations import last_load, stored_conversations, stream_thread_conversations
 
 KEYS = {"cleaned_messages": "tweet_id", "conversation_features": "conversation_id", "customer_features": "customer_id",
         "agent_features": "agent_id"}
@@ -37,7 +38,7 @@ def test_loads_equal_a_batch_run_over_all_rows(spark, odd_dir):
         assert changes == {opener: ("extended" if opener in seen else "started", seen.get(opener, 0), turns)
                            for opener, turns in now.items() if seen.get(opener) != turns}
         seen = now
-    assert refresh.last_load(spark, root) == 3 and not changes
+    assert last_load(spark, root) == 3 and not changes
     run_pipeline(spark, os.path.join(odd_dir, "tweets.parquet"), os.path.join(odd_dir, "sentiment_lexicon.parquet"),
                  os.path.join(odd_dir, "entity_gazetteer.parquet"), batch)
     for table, key in KEYS.items():
@@ -48,6 +49,31 @@ def test_loads_equal_a_batch_run_over_all_rows(spark, odd_dir):
     assert turns.exceptAll(expected).count() == expected.exceptAll(turns).count() == 0
 
 
+def test_a_stream_rewrites_only_what_grew_and_resumes_after_a_stop(spark, tmp_path):
+    # Made-up messages: 5 answers 1 before 1 arrives, 7 continues it, 3 and 4 are complete at once, 8 opens earliest.
+    rows = [(5, "h", "False", None, "reply", "7", "1", 1), (3, "b", "True", "2023-01-02 10:00:00", "ask", "4", None, 2),
+            (4, "h", "False", None, "answer", None, "3", 3), (1, "a", "True", "2023-01-02 09:00:00", "first", "5", None, 4),
+            (6, "h", "False", None, "unrelated", None, "99", 5), (7, "a", "True", None, "thanks", None, "5", 6),
+            (8, "c", "True", "2023-01-01 09:00:00", "early", "9", None, 7), (9, "h", "False", None, "late", None, "8", 8)]
+    source, root, checkpoint = tmp_path / "source", str(tmp_path / "tables"), str(tmp_path / "checkpoint")
+    source.mkdir()
+    expected = [{3: 2}, {1: 2}, {}, {1: 3}, {8: 2}]
+    for number, (low, high) in enumerate([(0, 3), (3, 4), (4, 5), (5, 6), (6, 8)]):
+        part = tmp_path / f"part{number}"
+        tweets_frame(spark, rows[low:high]).coalesce(1).write.parquet(str(part))
+        file = next(part.glob("*.parquet"))
+        os.link(file, source / f"{number}.parquet")
+        os.utime(source / f"{number}.parquet", (1_700_000_000 + number, 1_700_000_000 + number))
+        if number % 2 == 0:  # the stream stops and goes on with the next files
+            found = stream_thread_conversations(spark, str(source), root, checkpoint, files_per_batch=1).collect()
+            batch = thread_conversations(clean_messages(tweets_frame(spark, rows[:high]))).collect()
+            assert sorted(found) == sorted(batch)
+    for number, written in enumerate(expected):
+        load = spark.read.parquet(f"{root}/conversations/load={number}").collect()
+        assert {row.opener_tweet_id: len(row.turns) for row in load} == written
+    assert stored_conversations(spark, str(tmp_path / "nothing")).count() == 0
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 150, 299, 300, 1000])
 def test_first_rows_by_position(spark, n):
     # Positions far apart and close together, some rows twice, one without a position.

@@ -1,63 +1,21 @@
 """Stored analytics tables that follow the export as its files arrive.
 
 A load carries a new export file through all tables, but recomputes only what
-it touches. A stored chain grows when the reply that its last message names
-arrives, so each chain keeps that link; new openers start chains of their own.
-Turns, sentiment, features and entities are computed for these conversations
-alone, and roll-ups for their customers and agents alone. Conversation ids
-shift whenever an earlier opener arrives, so rows are kept by the id of their
-opening message, and the ids are in a narrow table that each load writes anew.
-Following replies reads the links of all messages, which are two numbers each.
-
-Every load writes folders of its own, ``<table>/load=N``, and reads those of
-earlier loads. ``changes`` is written last: a load without it does not count,
-and running it again replaces what it left. Readers take the newest row of
-each key.
+it touches: ``threadline.streaming.conversations`` tells which conversations a
+file starts or extends, and how loads are stored. Sentiment, features and
+entities are computed for these alone, and roll-ups for their customers and
+agents alone.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline import schemas
-from threadline.functions.text import first_link_id
-from threadline.operators import enrichment, features, rollups, threading
-from threadline.session import scratch_path, stage
-from threadline.streaming.incremental import merge_export
-
-OPENER = "opener_tweet_id"
-KEYS = {"chains": OPENER, "conversations": OPENER, "features": OPENER, "customers": "customer_id", "agents": "agent_id"}
-CHANGES = f"{OPENER} long, change string, turns_before long, turns_after long"
-
-
-def _loads(spark: SparkSession, root: str, table: str, last: int) -> DataFrame | None:
-    """All rows that loads up to ``last`` wrote; None when there are none."""
-    try:
-        rows = spark.read.parquet(os.path.join(root, table))
-    except AnalysisException:
-        return None
-    return rows.where(F.col("load") <= last)
-
-
-def _newest(spark: SparkSession, root: str, table: str, last: int) -> DataFrame | None:
-    """The row that the latest load up to ``last`` wrote for each key."""
-    rows = _loads(spark, root, table, last)
-    if rows is None:
-        return None
-    newest = rows.groupBy(KEYS[table]).agg(F.max("load").alias("load"))
-    return rows.join(newest, [KEYS[table], "load"], "left_semi").drop("load")
-
-
-def last_load(spark: SparkSession, root: str) -> int:
-    """Number of the latest finished load; -1 before the first."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "changes"))
-    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = storage.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "load=*/_SUCCESS")) or []
-    return max((int(mark.getPath().getParent().getName().removeprefix("load=")) for mark in done), default=-1)
+from threadline.operators import enrichment, features, rollups
+from threadline.streaming.conversations import (OPENER, finish_load, follow_replies, last_load, loads_until, newest_rows,
+                                                stored_conversations, with_numbers, write_load)
 
 
 def load_export(spark: SparkSession, batch: DataFrame, root: str, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -68,46 +26,15 @@ def load_export(spark: SparkSession, batch: DataFrame, root: str, lexicon: DataF
     Loading a file again changes nothing and returns no rows.
     """
     load = last_load(spark, root) + 1
-
-    def write(table: str, rows: DataFrame) -> DataFrame:
-        return stage(rows, os.path.join(root, table, f"load={load}"))
-
-    added = merge_export(spark, batch, load, root)
-    if added.isEmpty():
-        return write("changes", spark.createDataFrame([], CHANGES))
-    clean = _loads(spark, root, "clean", load).drop("load")
-    openers = threading.find_openers(clean)
-    write("numbers", threading.number_conversations(openers).withColumnRenamed("tweet_id", OPENER))
-
-    before = _newest(spark, root, "chains", load - 1) if load else None
-    touched = threading.find_openers(added).select("tweet_id")
-    if before is not None:
-        arrived = added.select(F.col("tweet_id").alias("awaited"))
-        touched = touched.unionByName(before.join(arrived, "awaited", "left_semi").select(F.col(OPENER).alias("tweet_id")))
-    touched = stage(touched, scratch_path(spark, "touched-openers"))
-    # Walks are numbered by their opening message, which does not shift.
-    chains = stage(threading.walk_reply_chains(clean, touched.withColumn("conversation_id", F.col("tweet_id"))),
-                   scratch_path(spark, "touched-chains"))
-    ends = chains.groupBy(F.col("conversation_id").alias(OPENER)).agg(
-        F.count("*").alias("turns"), F.max_by("tweet_id", "turn_index").alias("tweet_id"))
-    links = clean.select("tweet_id", first_link_id("response_tweet_id").alias("awaited"))
-    ends = write("chains", ends.join(links, "tweet_id").select(OPENER, "turns", "awaited"))
-
-    turns = stage(threading.conversation_turns(clean, chains), scratch_path(spark, "touched-turns"))
-    write("conversations", threading.nest_turns(turns).withColumnRenamed("conversation_id", OPENER))
-    scored = turns.withColumn("sentiment", enrichment.sentiment_column("text", lexicon))
-    renewed = write("features", features.conversation_features(scored, gazetteer).withColumnRenamed("conversation_id", OPENER))
-    everything = _newest(spark, root, "features", load)
-    for table, key, roll_up in (("customers", "customer_id", rollups.customer_features), ("agents", "agent_id", rollups.agent_features)):
-        write(table, roll_up(everything.join(renewed.select(key).distinct(), key, "left_semi")))
-
-    known = before.select(OPENER, F.col("turns").alias("known")) if before is not None else ends.select(
-        OPENER, F.lit(0).cast("long").alias("known")).limit(0)
-    was_kept = F.coalesce(F.col("known") > 1, F.lit(False))
-    return write("changes", ends.where("turns > 1").join(known, OPENER, "left").select(
-        OPENER, F.when(was_kept, "extended").otherwise("started").alias("change"),
-        F.when(was_kept, F.col("known")).otherwise(0).alias("turns_before"), F.col("turns").alias("turns_after")).where(
-        "turns_after > turns_before"))
+    followed = follow_replies(spark, batch, load, root)
+    scored = followed.turns.withColumn("sentiment", enrichment.sentiment_column("text", lexicon))
+    renewed = write_load(features.conversation_features(scored, gazetteer).withColumnRenamed("conversation_id", OPENER),
+                         root, "features", load)
+    everything = newest_rows(spark, root, "features", load)
+    for table, key, roll_up in (("customer_features", "customer_id", rollups.customer_features),
+                                ("agent_features", "agent_id", rollups.agent_features)):
+        write_load(roll_up(everything.join(renewed.select(key).distinct(), key, "left_semi")), root, table, load)
+    return finish_load(followed, load, root)
 
 
 def stored_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -117,12 +44,11 @@ def stored_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """
     last = last_load(spark, root)
     if table == "cleaned_messages":
-        return _loads(spark, root, "clean", last).select(*schemas.CLEAN_MESSAGES.names)
-    if table in ("customer_features", "agent_features"):
-        schema = schemas.CUSTOMER_FEATURES if table == "customer_features" else schemas.AGENT_FEATURES
-        return _newest(spark, root, "customers" if table == "customer_features" else "agents", last).select(*schema.names)
-    name, schema = {"conversations": ("conversations", schemas.CONVERSATIONS),
-                    "conversation_features": ("features", schemas.CONVERSATION_FEATURES)}[table]
-    numbers = _loads(spark, root, "numbers", last)
-    newest = numbers.agg(F.max("load")).first()[0]
-    return _newest(spark, root, name, last).join(numbers.where(F.col("load") == newest), OPENER).select(*schema.names)
+        return loads_until(spark, root, "clean", last).select(*schemas.CLEAN_MESSAGES.names)
+    if table == "conversations":
+        return stored_conversations(spark, root)
+    if table == "conversation_features":
+        return with_numbers(spark, root, newest_rows(spark, root, "features", last), last).select(*schemas.CONVERSATION_FEATURES.names)
+    key, schema = {"customer_features": ("customer_id", schemas.CUSTOMER_FEATURES),
+                   "agent_features": ("agent_id", schemas.AGENT_FEATURES)}[table]
+    return newest_rows(spark, root, table, last, key).select(*schema.names)
