@@ -181,12 +181,14 @@ def mixed_texts(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
     """The documents of the mix in its order: a row of ``docs`` for each pass that takes it, its text cut to the words taken.
 
     A document that goes on in its source's next slot stays whole, at the place
-    of its first word. Rows that share a doc_id are taken alike.
+    of its first word. Rows that share a doc_id are taken alike; rows without
+    doc_id or text are not taken.
     """
     taken = (mix_documents(docs, weights, total_share, block_words).groupBy("doc_id").agg(F.max(F.struct("passes", "pieces")).alias("most"))
              .select(F.col("doc_id").alias("taken_id"), F.explode(F.arrays_zip(
                  F.col("most.passes").alias("words"), F.filter("most.pieces", lambda piece: piece["start"] == 0).alias("first"))).alias("part"))
              .select("taken_id", F.col("part.words").alias("taken_words"), "part.first.slot", "part.first.place"))
-    cut = F.arrow_udf(first_words, StringType())("text", "taken_words")
-    return (docs.where("text is not null").join(taken, F.col("doc_id") == F.col("taken_id"))
-            .orderBy(taken["slot"], taken["place"], "doc_id").withColumn("text", cut).select(*docs.columns))
+    rows = docs.where("text is not null").select(F.col("doc_id").alias("taken_id"), F.struct("*").alias("row"))
+    cut = F.arrow_udf(first_words, StringType())("row.text", "taken_words")
+    return rows.join(taken, "taken_id").orderBy("slot", "place", "taken_id").select(
+        *[(cut if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
