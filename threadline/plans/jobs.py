@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline import schemas
 from threadline.functions import text as tx
 from threadline.functions.intent import INTENT_LABELS
 from threadline.operators import (cleaning, enrichment, features, generation, reply_trees as trees, reports, rollups, segments,
@@ -20,6 +21,7 @@ from threadline.operators import (cleaning, enrichment, features, generation, re
 from threadline.operators import topics as topic_ops
 from threadline.operators import vectors
 from threadline.session import scratch_path, stage
+from threadline.sources import stored
 from threadline.sources.tables import read_input
 
 
@@ -103,7 +105,8 @@ def first_link_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_rejected_messages(tweets(spark, root))
+    """Rejected rows with their reason, written once beside the cleaned messages."""
+    return _staged(spark, root, "rejected-messages", lambda: cleaning.quarantine_rejected_messages(tweets(spark, root)))
 
 
 # -- threading ----------------------------------------------------------------
@@ -139,6 +142,13 @@ def thread_conversations(spark: SparkSession, root: str) -> DataFrame:
     return threading.nest_turns(thread_turns(spark, root))
 
 
+def conversation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Conversations written as JSON lines, one for each, and read back."""
+    path = scratch_path(spark, "conversation-lines")
+    stored.write_conversations(thread_conversations(spark, root), path)
+    return spark.read.schema(schemas.CONVERSATIONS).json(path)
+
+
 def scored_turns(spark: SparkSession, root: str) -> DataFrame:
     """Turns with the sentiment of their text."""
     lexicon = enrichment.load_lexicon(read_input(spark, root, "sentiment_lexicon"))
@@ -218,6 +228,11 @@ def agent_features(spark: SparkSession, root: str) -> DataFrame:
     return rollups.agent_features(features_table(spark, root))
 
 
+def agents_table(spark: SparkSession, root: str) -> DataFrame:
+    """Agent features, written once."""
+    return _staged(spark, root, "agent-features", lambda: agent_features(spark, root))
+
+
 def refund_requests(spark: SparkSession, root: str) -> DataFrame:
     return rollups.refund_requests(features_table(spark, root))
 
@@ -332,8 +347,19 @@ def fit_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segments_table(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root, "customer-segments",
-                   lambda: segments.customer_segments(customers_table(spark, root))[0])
+    """Customers with their segment, written once together with the scaling and the centres of the fit."""
+    def build() -> DataFrame:
+        segmented, fit = segments.customer_segments(customers_table(spark, root))
+        _staged(spark, root, "segment-scaling", lambda: fit.scaling)
+        _staged(spark, root, "segment-centres", lambda: fit.centres)
+        return segmented
+    return _staged(spark, root, "customer-segments", build)
+
+
+def segment_fit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored scaling of each feature and the centre of each segment."""
+    segments_table(spark, root)
+    return tuple(_staged(spark, root, name, lambda: None) for name in ("segment-scaling", "segment-centres"))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
