@@ -26,7 +26,7 @@ def tokenizer():
 def _texts():
     """Random mixes of the pieces that make splitting hard, and null, empty and very long texts."""
     pick = random.Random(3)
-    pieces = ["word", "Word", "é", "12", "'s", "'", ".", "?!", " ", " ", "  ", "\n", "\t", "\r\n", " ", " ", "\u0085",
+    pieces = ["word", "Word", "é", "12", "'s", "'", ".", "?!", " ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\u0085",
               "\x1c", "ß", "漢字", "<|endoftext|>", "don't", "🙂", "<|", "_"]
     texts = ["".join(pick.choices(pieces, k=pick.randint(1, 14))) for _ in range(3000)]
     return [*texts, None, "", "long text " * 50_000, "x" * 100_000, " " * 5000]
