@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -17,7 +18,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadline.operators.rollups import customer_features
 from threadline.schemas import SEGMENT_FEATURES
+from threadline.session import scratch_path, stage
 
 MAX_SEGMENTS = 4
 RESTARTS = 10
@@ -151,3 +154,43 @@ def customer_segments(customers: DataFrame, restarts: int = RESTARTS) -> tuple[D
     names = name_segments(segment_profiles(segmented))
     out = segmented.join(F.broadcast(names), "segment")
     return out.select(*customers.columns, "segment", "segment_name"), fit
+
+
+def nearest_segment(customers: DataFrame, scaling: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(customer_id, segment)``: the fitted segment whose centre lies nearest to each customer.
+
+    ``scaling`` and ``centres`` are those of an earlier fit and stay as they
+    are; ties go to the smaller segment. Null without any centre. Both tables
+    have a few rows, whatever the number of customers.
+    """
+    stats = {row.feature: (row.mean, row.stddev) for row in scaling.collect()}
+    fitted: dict[int, dict[str, float]] = {}
+    for row in centres.collect():
+        fitted.setdefault(row.segment, {})[row.feature] = row.value
+    distances = [F.struct(sum(((F.col(f"z_{c}") - F.lit(centre[c])) ** 2 for c in SEGMENT_FEATURES), F.lit(0.0)).alias("distance"),
+                          F.lit(segment).alias("segment")) for segment, centre in sorted(fitted.items())]
+    nearest = F.array_min(F.array(*distances))["segment"] if distances else F.lit(None).cast("int")
+    return standardize_features(customers, stats).select("customer_id", nearest.alias("segment"))
+
+
+def segment_moves(cf: DataFrame, cut: datetime) -> DataFrame:
+    """Segment and segment name of every customer before and after ``cut``.
+
+    Segments are fitted and named on conversations that started before ``cut``
+    (UTC when it has no zone). The fit is stored and applied as it is to the
+    features of the later ones. A customer without conversations in a period
+    has nulls for it. Conversations without customer or start are left out.
+    """
+    spark = cf.sparkSession
+    began = F.unix_micros("started_at")
+    moment = (cut if cut.tzinfo else cut.replace(tzinfo=timezone.utc)) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    border = F.lit(moment // timedelta(microseconds=1))
+    earlier = stage(customer_features(cf.where(began < border)), scratch_path(spark, "earlier-customers"))
+    segmented, fit = customer_segments(earlier)
+    segmented = stage(segmented, scratch_path(spark, "earlier-segments"))
+    scaling, centres = (stage(table, scratch_path(spark, "segment-fit")) for table in (fit.scaling, fit.centres))
+    names = F.broadcast(segmented.select("segment", "segment_name").distinct())
+    later = nearest_segment(customer_features(cf.where(began >= border)), scaling, centres).join(names, "segment", "left")
+    before = segmented.select("customer_id", F.col("segment").alias("segment_before"), F.col("segment_name").alias("name_before"))
+    after = later.select("customer_id", F.col("segment").alias("segment_after"), F.col("segment_name").alias("name_after"))
+    return before.join(after, "customer_id", "full").select("customer_id", "segment_before", "name_before", "segment_after", "name_after")

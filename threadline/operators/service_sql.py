@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for reply trees, repeated contacts and waiting customers.
+"""Reference SQL (DuckDB dialect) for reply trees, repeated contacts, waiting customers, late replies and emerging terms.
 
 Each states its result directly: trees by walking down from their roots,
 repeated contacts and waiting customers by comparing pairs.
@@ -68,3 +68,39 @@ FROM (
   JOIN scored_turns n ON n.conversation_id = a.conversation_id AND n.turn_index = a.turn_index + 1
   WHERE a.speaker = 'agent' AND p.speaker = 'customer' AND n.speaker = 'customer')
 GROUP BY template HAVING count(*) > 1"""
+
+LATE_REPLIES_SQL = "WITH RECURSIVE " + THREAD_CTE + """
+SELECT tweet_id, customer_id, asked_at + INTERVAL 60 MINUTES AS alert_at, replied_at FROM (
+  SELECT o.tweet_id, o.author_id AS customer_id, o.created_at AS asked_at,
+         (SELECT min(r.created_at) FROM links r WHERE NOT r.inbound AND r.parent_id = o.tweet_id) AS replied_at
+  FROM openers o WHERE o.created_at IS NOT NULL)
+WHERE replied_at IS NULL OR replied_at > asked_at + INTERVAL 60 MINUTES"""
+
+EMERGING_TERMS_SQL = "WITH RECURSIVE " + THREAD_CTE + r""",
+asked AS (
+  SELECT o.tweet_id, CAST(date_trunc('week', o.created_at) AS DATE) AS week_start, m.clean_text
+  FROM openers o JOIN clean_messages m ON m.tweet_id = o.tweet_id WHERE o.created_at IS NOT NULL
+),
+said AS (
+  SELECT DISTINCT tweet_id, week_start, lower(run) AS term
+  FROM (SELECT tweet_id, week_start, unnest(regexp_extract_all(clean_text, '[\p{L}'']+')) AS run FROM asked)
+  WHERE regexp_matches(run, '\p{L}')
+),
+weeks AS (
+  SELECT w.week_start, count(*) AS n, (SELECT count(*) FROM asked e WHERE e.week_start < w.week_start) AS m
+  FROM asked w GROUP BY w.week_start
+),
+counted AS (
+  SELECT week_start, term, count(*) AS a FROM said GROUP BY ALL
+),
+compared AS (
+  SELECT c.*, w.n, w.m, coalesce((SELECT sum(e.a) FROM counted e WHERE e.term = c.term AND e.week_start < c.week_start), 0) AS b
+  FROM counted c JOIN weeks w ON w.week_start = c.week_start WHERE w.m > 0
+),
+scored AS (
+  SELECT *, 2 * (a * ln(a / (n * ((a + b) / (n + m)))) + CASE WHEN b > 0 THEN b * ln(b / (m * ((a + b) / (n + m)))) ELSE 0 END) AS score
+  FROM compared WHERE a * m > b * n
+)
+SELECT week_start, rank, term, a AS messages, CAST(b AS BIGINT) AS earlier_messages, score
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY round(score, 9) DESC, term) AS INTEGER) AS rank FROM scored)
+WHERE rank <= 20"""

@@ -18,7 +18,7 @@ keeps plans short and makes a lost executor cost one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.text import first_link_id
@@ -27,40 +27,45 @@ from threadline.session import Scratch, scratch_path, stage
 MAX_ROUNDS = 64  # 2**64 steps: more than any chain of 64-bit ids can need
 
 
+def is_opener() -> Column:
+    """Whether a cleaned message is inbound and has no parent id (a missing parent does not count)."""
+    return F.col("inbound") & first_link_id("in_response_to_tweet_id").isNull()
+
+
 def find_openers(clean: DataFrame) -> DataFrame:
-    """Inbound messages with no parent id (a missing parent does not count)."""
-    return (
-        clean.where(F.col("inbound") & first_link_id("in_response_to_tweet_id").isNull())
-        .select("tweet_id", "author_id", "created_at", "row_seq")
-    )
+    return clean.where(is_opener()).select("tweet_id", "author_id", "created_at", "row_seq")
 
 
 def number_conversations(openers: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Consecutive ids from 1 by ``created_at`` (nulls last), then ``row_seq``.
+    """Consecutive ids from 1 by ``created_at`` (nulls last), then ``row_seq``."""
+    order = [F.col("created_at").asc_nulls_last(), F.col("row_seq").asc()]
+    return number_rows(openers, "tweet_id", order, "conversation_id", partitions)
 
-    A range-partitioned sort spreads the openers over many tasks; each task
+
+def number_rows(rows: DataFrame, key: str, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """``key`` of every row with its place in ``order``, from 1, as ``name``.
+
+    A range-partitioned sort spreads the rows over many tasks; each task
     numbers its sorted run locally and a per-partition offset (one row per
-    partition) makes the ids global, so no single task sees every opener.
+    partition) makes the numbers global, so no single task sees every row.
     """
-    spark = openers.sparkSession
+    spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("created_at").asc_nulls_last(), F.col("row_seq").asc()]
     local = (
-        openers.select("tweet_id", "created_at", "row_seq")
-        .repartitionByRange(n, *order)
+        rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .select("tweet_id", F.spark_partition_id().alias("_part"),
+        .select(key, F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().alias("_pos"))
     )
-    local = stage(local, scratch_path(spark, "opener-order"))
+    local = stage(local, scratch_path(spark, "row-order"))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per partition, so this window is bounded by the partition count.
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     ).fillna(0, subset=["_offset"])
     return local.join(F.broadcast(offsets), "_part").select(
-        "tweet_id",
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("conversation_id"),
+        key,
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias(name),
     )
 
 

@@ -9,6 +9,7 @@ DataFrame. They chain the operators the same way the whole batch job does.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from threadline import schemas
 from threadline.functions import text as tx
 from threadline.functions.intent import INTENT_LABELS
-from threadline.operators import (cleaning, enrichment, features, generation, reply_trees as trees, reports, rollups, segments,
-                                  service, threading)
+from threadline.operators import (cleaning, enrichment, features, generation, learned_intents, reply_trees as trees, reports,
+                                  rollups, segments, service, sharing, suggestions, terms, threading)
 from threadline.operators import topics as topic_ops
 from threadline.operators import vectors
 from threadline.session import scratch_path, stage
@@ -104,6 +105,11 @@ def first_link_id(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def share_export(spark: SparkSession, root: str) -> DataFrame:
+    """The export without customer ids, written as a table that the batch job reads like the original."""
+    return stage(sharing.share_export(tweets(spark, root)), scratch_path(spark, "shared-export"))
+
+
 def quarantine_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows with their reason, written once beside the cleaned messages."""
     return _staged(spark, root, "rejected-messages", lambda: cleaning.quarantine_rejected_messages(tweets(spark, root)))
@@ -386,6 +392,14 @@ def segment_intent_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_intent_mix(segments_table(spark, root), features_table(spark, root))
 
 
+# Start of the later period that the named job compares with all before it.
+MOVES_SINCE = datetime(2023, 2, 16)
+
+
+def segment_moves(spark: SparkSession, root: str, cut: datetime = MOVES_SINCE) -> DataFrame:
+    return segments.segment_moves(features_table(spark, root), cut)
+
+
 # -- vectors, topics, retrieval ------------------------------------------------
 
 def embed_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -470,3 +484,15 @@ def reply_trees(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_replies(spark: SparkSession, root: str) -> DataFrame:
     return service.stock_replies(scored_turns(spark, root))
+
+
+def emerging_terms(spark: SparkSession, root: str) -> DataFrame:
+    return terms.emerging_terms(clean_table(spark, root))
+
+
+def learn_intents(spark: SparkSession, root: str) -> DataFrame:
+    return learned_intents.learn_intents(thread_turns(spark, root))
+
+
+def suggest_replies(spark: SparkSession, root: str, model: vectors.EmbeddingModel | None = None) -> DataFrame:
+    return suggestions.suggest_replies(clean_table(spark, root), walk_reply_chains(spark, root), scored_turns(spark, root), model)
