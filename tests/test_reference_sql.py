@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from threadline.functions import text as tx
-from threadline.operators import cleaning, enrichment, features, reply_trees, reports, rollups, service, threading
+from threadline.operators import cleaning, enrichment, features, reply_trees, reports, rollups, service, terms, threading
 from threadline.operators import cleaning_sql as C
 from threadline.operators import features_sql as FS
 from threadline.operators import rollups_sql as R
@@ -129,6 +129,10 @@ def test_service_levels(prepared):
     check(p, service.peak_waiting_by_day(p.turns), S.PEAK_WAITING_BY_DAY_SQL)
 
 
+def test_emerging_terms(prepared):
+    check(prepared, terms.emerging_terms(prepared.clean), S.EMERGING_TERMS_SQL)
+
+
 def test_reply_trees(prepared):
     p = prepared
     check(p, reply_trees.reply_trees(p.clean, p.turns), S.REPLY_TREES_SQL)

@@ -44,7 +44,7 @@ def learn_intents(turns: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> D
             HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_FEATURES, binary=True),
             HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=WORD_FEATURES, binary=True),
             VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=PENALTY, standardization=False)])
+            LogisticRegression(family="multinomial", regParam=PENALTY, standardization=False, tol=1e-4)])
         model = steps.fit(labelled.withColumn("label", (F.array_position(names, F.col("rule_intent")) - 1).cast("double")))
         learned = model.transform(openers).withColumns({
             "model_intent": names[F.col("prediction").cast("int")], "confidence": F.array_max(vector_to_array("probability"))})
