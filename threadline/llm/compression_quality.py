@@ -64,14 +64,20 @@ def size_differences(texts: list[str | None], good: bytes, bad: bytes) -> np.nda
     return found
 
 
-def _logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve, by Newton's method with a small ridge."""
+def _logistic(values: np.ndarray, labels: np.ndarray, shares: tuple[float, float]) -> tuple[float, float]:
+    """Slope and offset of the logistic curve, by Newton's method with a small ridge.
+
+    ``shares`` are those of labels 0 and 1 among all labelled texts. The rows
+    count as if they had these shares, however many of each label were picked.
+    """
+    rows_of = np.where(labels == 1, (labels == 1).sum(), (labels == 0).sum())
+    counts = np.where(labels == 1, shares[1], shares[0]) * len(labels) / rows_of
     design = np.column_stack([values * 100, np.ones(len(values))])
     weights = np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (labels - chance) - 1e-2 * weights
-        curve = (design * (chance * (1 - chance))[:, None]).T @ design + 1e-2 * np.eye(2)
+        slope = design.T @ (counts * (labels - chance)) - 1e-2 * weights
+        curve = (design * (counts * chance * (1 - chance))[:, None]).T @ design + 1e-2 * np.eye(2)
         step = np.linalg.solve(curve, slope)
         weights = weights + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
@@ -85,7 +91,8 @@ def fit_compression(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     At most ``SAMPLE_TEXTS`` labelled documents per class are read, picked by
     a hash of their id. Half of them give text blocks (at most
     ``SAMPLE_BLOCKS`` per class) to the dictionaries; the other half fit the
-    curve. With no labels at all every score is 0.5.
+    curve, in which each class weighs as much as it does among all labels.
+    With no labels at all every score is 0.5.
     """
     clean = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
         F.min("quality").cast("int").alias("quality"))
@@ -111,7 +118,10 @@ def fit_compression(docs: DataFrame, labels: DataFrame) -> CompressionModel:
         return pa.array(size_differences(column.to_pylist(), good, bad), pa.float64())
 
     held = texts.where("not for_dictionary").select("quality", difference("text").alias("saved")).toPandas()
-    slope, offset = _logistic(held["saved"].to_numpy(float), held["quality"].to_numpy(float)) if len(held) else (0.0, 0.0)
+    slope, offset = 0.0, 0.0
+    if len(held):
+        share = clean.agg(F.avg("quality")).first()[0]
+        slope, offset = _logistic(held["saved"].to_numpy(float), held["quality"].to_numpy(float), (1 - share, share))
     return CompressionModel(good, bad, slope, offset)
 
 
