@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from threadline.session import build_session
 
-    session = build_session(master="local[4]", shuffle_partitions=4)
+    session = build_session(master="local[4, 2]", shuffle_partitions=4)
     yield session
 
 

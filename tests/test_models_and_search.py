@@ -194,6 +194,30 @@ def test_generate_text_calls_once_per_prompt(spark, tmp_path):
     assert calls == ["bye", "hello", "please fail", "please fail"]  # only the failed prompt is tried again
 
 
+def test_a_lost_task_goes_on_behind_its_last_reply(spark, tmp_path):
+    # Made-up prompts. The first attempt loses its worker at the fourth call.
+    prompts = spark.range(12).select(F.col("id").alias("prompt_id"), F.concat(F.lit("prompt "), F.col("id") % 10).alias("prompt"))
+    log = str(tmp_path / "calls.log")
+
+    def dying_once(prompt, max_tokens):
+        with open(log, "a+", encoding="utf-8") as calls:
+            calls.seek(0)
+            if len(calls.readlines()) == 3 and not os.path.exists(log + ".died"):
+                open(log + ".died", "w").close()
+                os._exit(1)
+            calls.write(prompt + "\n")
+        return prompt.upper()
+
+    unfinished = tmp_path / "cache"
+    unfinished.mkdir()
+    (unfinished / "earlier-0-0.json").write_text('{"reply": "cut off", "error": null, "run": "earl')
+    found = {r.prompt_id: r.reply for r in generation.generate_text(prompts, dying_once, 50, str(unfinished), max_concurrency=1).collect()}
+    assert found == {i: f"PROMPT {i % 10}" for i in range(12)}
+    with open(log, encoding="utf-8") as calls:
+        assert sorted(calls.read().splitlines()) == [f"prompt {i}" for i in range(10)]
+    assert len(os.listdir(unfinished)) == 3  # one file for each attempt, none for each prompt
+
+
 def test_transcripts_and_summaries(spark):
     turns = spark.createDataFrame([(7, 0, 70, "customer", "Hi there"), (7, 1, 71, "agent", "Hello")],
                                   "conversation_id long, turn_index int, tweet_id long, speaker string, text string")

@@ -1,11 +1,11 @@
 """Batch text generation and the jobs built on it.
 
 Generation calls a caller-supplied generator ``fn(prompt, max_tokens) -> str``
-from Python workers over a table of prompts. Every reply (or error) is
-stored under a cache folder keyed by prompt id before the task finishes, so
-a retried task or a recomputed plan reads stored replies instead of calling
-again, and the result table is written once. Concurrency is bounded by the
-number of partitions that call the generator.
+from Python workers over a table of prompts. Each task appends its replies to
+one file of a reply store as they come, under a key made of the generator's
+name, the token limit and the prompt. The results are read from that store.
+A retried task goes on behind the last reply written before, and a later run
+over the same store calls only for prompts without a reply.
 
 Summary replies are parsed with strict JSON rules; Spark's JSON reader
 accepts trailing text and single quotes, so validity is decided by Python's
@@ -14,15 +14,14 @@ parser in an Arrow-batched UDF.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,52 +54,72 @@ SUMMARY_PROMPT = (
     f"texts {', '.join(SUMMARY_FIELDS)}. Leave out what the conversation does not tell.\n\n"
 )
 
-_REPLY_SCHEMA = "prompt_id long, prompt string, reply string, error string"
-
-
-def _cached_call(cache_dir: str, generator: Generator, max_tokens: int) -> Callable:
-    """Calls the generator once for each prompt; replies last, failures only for this run and its task retries."""
-    run = uuid.uuid4().hex
-
-    def stored_call(prompt: str) -> dict:
-        key = json.dumps([getattr(generator, "__qualname__", type(generator).__qualname__), max_tokens, prompt])
-        path = os.path.join(cache_dir, hashlib.sha256(key.encode()).hexdigest())
-        for known in (f"{path}.json", f"{path}.{run}.json"):
-            if os.path.exists(known):
-                with open(known, encoding="utf-8") as fh:
-                    return json.load(fh)
-        try:
-            result, target = {"reply": generator(prompt, max_tokens), "error": None}, f"{path}.json"
-        except Exception as exc:  # the failure is kept as data
-            result, target = {"reply": None, "error": f"{type(exc).__name__}: {exc}"}, f"{path}.{run}.json"
-        fd, tmp = tempfile.mkstemp(dir=cache_dir, suffix=".tmp")
-        with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            json.dump(result, fh)
-        os.replace(tmp, target)
-        return result
+# The key stands last, so a line that a lost task left unfinished has none.
+_STORE_SCHEMA = "reply string, error string, run string, key string"
+
+
+def _written_keys(folder: str, prefix: str) -> set[str]:
+    """Keys of the whole lines in the store's files of that prefix."""
+    keys = set()
+    for name in os.listdir(folder):
+        if name.startswith(prefix):
+            with open(os.path.join(folder, name), encoding="ascii") as lines:
+                keys.update(json.loads(line)["key"] for line in lines if line.endswith("\n"))
+    return keys
+
+
+def _calls(folder: str, run: str, generator: Generator, max_tokens: int) -> Callable:
+    """Calls the generator for each prompt that earlier attempts of the same task have not stored; yields how many."""
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(cache_dir, exist_ok=True)
-        for pdf in batches:
-            results = [stored_call(prompt) for prompt in pdf["prompt"].tolist()]
-            yield pd.DataFrame({"prompt_id": pdf["prompt_id"], "prompt": pdf["prompt"],
-                                "reply": [result["reply"] for result in results],
-                                "error": [result["error"] for result in results]})
+        task = TaskContext.get()
+        prefix = f"{run}-{task.partitionId()}-"
+        done = _written_keys(folder, prefix)
+        with open(os.path.join(folder, f"{prefix}{task.taskAttemptId()}.json"), "w", encoding="ascii") as store:
+            for batch in batches:
+                for key, prompt in zip(batch["key"], batch["prompt"]):
+                    if key in done:
+                        continue
+                    reply = error = None
+                    try:
+                        reply = generator(prompt, max_tokens)
+                    except Exception as exc:  # the failure is kept as data
+                        error = f"{type(exc).__name__}: {exc}"
+                    store.write(json.dumps({"reply": reply and _whole_characters(reply), "error": error and _whole_characters(error),
+                                            "run": run, "key": key}) + "\n")
+                    store.flush()
+                yield pd.DataFrame({"prompts": [len(batch)]})
+
     return call
 
 
+def _stored_replies(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """``(key, error, reply)``: one row per key with a reply of any run or a failure of this one."""
+    lines = spark.read.schema(_STORE_SCHEMA).json(f"file://{folder}").where(F.col("key").isNotNull())
+    usable = lines.where(F.col("error").isNull() | (F.col("run") == run))
+    return usable.groupBy("key").agg(F.min(F.struct("error", "reply")).alias("kept")).select("key", "kept.*")  # null errors first
+
+
 def generate_text(prompts: DataFrame, generator: Generator, max_tokens: int = DEFAULT_MAX_TOKENS,
                   cache_dir: str | None = None, max_concurrency: int = MAX_CONCURRENT_CALLS) -> DataFrame:
     """``(prompt_id, prompt, reply, error)``: one stored generator reply per prompt.
 
-    ``cache_dir`` must be on storage every executor shares; by default a new
-    folder under the checkpoint folder.
+    Equal prompts share one call. ``cache_dir`` holds the reply store and must
+    be a folder that is mounted on every executor; by default a new one under
+    the checkpoint folder. A failed call is made again by the next run.
     """
     spark = prompts.sparkSession
     cache = cache_dir or scratch_path(spark, "generated")
-    calls = prompts.select("prompt_id", "prompt").repartition(max_concurrency, "prompt_id") \
-        .mapInPandas(_cached_call(local_path(cache), generator, max_tokens), _REPLY_SCHEMA)
-    return stage(calls, cache + "-table")
+    folder, run = os.path.abspath(local_path(cache)), uuid.uuid4().hex
+    os.makedirs(folder, exist_ok=True)
+    name = getattr(generator, "__qualname__", type(generator).__qualname__)
+    call = F.to_json(F.struct(F.lit(name).alias("generator"), F.lit(max_tokens).alias("max_tokens"), "prompt"))
+    asked = stage(prompts.select("prompt_id", "prompt", F.sha2(call, 256).alias("key")), scratch_path(spark, "prompts"))
+    unanswered = asked.join(_stored_replies(spark, folder, run).select("key"), "key", "left_anti")
+    once = unanswered.select("key", "prompt").repartition(max_concurrency, "key").dropDuplicates(["key"])
+    once.mapInPandas(_calls(folder, run, generator, max_tokens), "prompts long").agg(F.sum("prompts")).collect()
+    replies = asked.join(_stored_replies(spark, folder, run), "key").select("prompt_id", "prompt", "reply", "error")
+    return stage(replies, scratch_path(spark, "replies"))
 
 
 def format_transcripts(turns: DataFrame) -> DataFrame:
@@ -187,18 +206,19 @@ def summarize_conversations(replies: DataFrame, turns: DataFrame) -> DataFrame:
     )
 
 
-def generate_summaries(turns: DataFrame, generator: Generator, cache_dir: str | None = None) -> DataFrame:
+def generate_summaries(turns: DataFrame, generator: Generator, cache_dir: str | None = None,
+                       max_concurrency: int = MAX_CONCURRENT_CALLS) -> DataFrame:
     """Per conversation: transcript, the five fields of the generator's summary, and the failure of a failed call."""
     prompts = format_transcripts(turns).select(
         F.col("conversation_id").alias("prompt_id"), F.concat(F.lit(SUMMARY_PROMPT), "transcript").alias("prompt"))
-    replies = generate_text(prompts, generator, DEFAULT_MAX_TOKENS, cache_dir).select(
+    replies = generate_text(prompts, generator, DEFAULT_MAX_TOKENS, cache_dir, max_concurrency).select(
         F.col("prompt_id").alias("conversation_id"),
         F.substr("prompt", F.lit(len(SUMMARY_PROMPT) + 1)).alias("transcript"), _parse_replies("reply").alias("_s"), "error")
     return replies.select("conversation_id", "transcript", *[F.col(f"_s.{f}").alias(f) for f in SUMMARY_FIELDS], "error")
 
 
 def answer_questions(questions: DataFrame, hits: DataFrame, generator: Generator,
-                     cache_dir: str | None = None) -> DataFrame:
+                     cache_dir: str | None = None, max_concurrency: int = MAX_CONCURRENT_CALLS) -> DataFrame:
     """Per distinct question: hit ids in rank order, a cited context and a generated answer."""
     distinct = questions.dropDuplicates(["question_id"]).select("question_id", "question")
     entry = F.format_string("[#%d] (%s): %s", "conversation_id", "intent", "full_text")
@@ -214,7 +234,7 @@ def answer_questions(questions: DataFrame, hits: DataFrame, generator: Generator
         F.col("question_id").alias("prompt_id"),
         F.format_string(ANSWER_PROMPT.replace("{context}", "%1$s").replace("{question}", "%2$s"),
                         "context", "question").alias("prompt"))
-    answers = generate_text(prompts, generator, ANSWER_MAX_TOKENS, cache_dir)
+    answers = generate_text(prompts, generator, ANSWER_MAX_TOKENS, cache_dir, max_concurrency)
     return joined.join(answers.select(F.col("prompt_id").alias("question_id"), F.col("reply").alias("answer")),
                        "question_id", "left").select("question_id", "hits", "context", "answer")
 
