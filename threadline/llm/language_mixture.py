@@ -81,6 +81,16 @@ def _language_sets(spans: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return best
 
 
+def _span_likelihoods(grams: np.ndarray, cuts: np.ndarray, log_likelihoods: np.ndarray) -> np.ndarray:
+    """Log likelihood of each span by language, looked up for a bounded number of spans at a time."""
+    found = np.zeros((len(cuts) - 1, log_likelihoods.shape[1]))
+    step = max(1, SLICE_BYTES // (SPAN_BYTES * log_likelihoods.shape[1]))
+    for low in range(0, len(found), step):
+        borders = cuts[low:low + step + 1]
+        found[low:low + step] = text_sums(log_likelihoods[grams[borders[0]:borders[-1]]], borders - borders[0])
+    return found
+
+
 def predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     """Main language, its share, and the whole mixture of each text, as an array of ``PREDICTION``."""
     names = np.array(model.languages, object)
@@ -96,7 +106,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
         within = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
         cuts = np.append(np.repeat(places[:-1], counts) + within * SPAN_BYTES, places[-1])
         if len(names):
-            shares = _language_sets(text_sums(model.log_likelihoods[grams], cuts), firsts)
+            shares = _language_sets(_span_likelihoods(grams, cuts, model.log_likelihoods), firsts)
             if len(names) and (lengths == 0).any():
                 shares[lengths == 0] = 1 / len(names)
         for row, known in enumerate(readable):
