@@ -98,6 +98,15 @@ def test_vector_table_unit_length_and_deterministic(spark):
     vectors.check_unit_length(vectors.vector_table(cf))
 
 
+def test_vectors_are_made_beside_their_text_without_a_join(spark):
+    # A join would send the vectors of all conversations to the driver whenever their stored size looks small.
+    cf = spark.createDataFrame([(1, "refund please", "Refund")], "conversation_id long, full_text string, intent string")
+    for model in (None, lambda texts: np.ones((len(texts), 2))):
+        table = vectors.vector_table(cf, model)
+        assert table.columns == ["conversation_id", "intent", "full_text", "embedding"] and table.count() == 1
+        assert "Join" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_retrieval_matches_brute_force(spark):
     cf = conversations(spark)
     # Made-up logged questions, with a repeat, a blank one and odd k values.
