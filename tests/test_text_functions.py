@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadline.functions import entities as ent
 from threadline.functions import text as tx
 from threadline.functions.intent import keyword_intent
+from threadline.functions.literals import LookupTable
 from threadline.functions.sentiment import lexicon_literal, sentiment_score
 
 
@@ -197,3 +198,11 @@ def test_lexicon_table_finds_every_term(spark):
     df = spark.createDataFrame([(k,) for k in entries] + [("absent",)], "w string")
     got = {r.w: r.v for r in df.select("w", table.lookup(F.col("w")).alias("v")).collect()}
     assert all(got[k] == v for k, v in entries.items()) and got["absent"] is None
+
+
+def test_lookup_tables_find_their_keys_and_no_others(spark):
+    table = LookupTable({f"word{i}": i for i in range(40)}, "int")
+    assert len([place for place in range(2_000) if table.may_hold(f"other{place}")]) < 400  # most cost no scan
+    rows = spark.range(80).select("id", table.lookup(F.concat(F.lit("word"), F.col("id").cast("string"))).alias("found"))
+    assert {row.id: row.found for row in rows.collect()} == {i: i if i < 40 else None for i in range(80)}
+    assert rows.select(LookupTable({}, "int").lookup(F.lit("word")).alias("found")).first().found is None
