@@ -129,6 +129,23 @@ def vowel_counts(texts):
     return np.array([[text.lower().count(vowel) for vowel in "aeiou"] for text in texts], dtype=float).reshape(len(texts), 5)
 
 
+def test_texts_are_read_once_for_thousands_of_questions(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    cf = spark.createDataFrame([(1, "Refund", "refund " * 5_000), (2, "Other", "late parcel")],
+                               "conversation_id long, intent string, full_text string")
+    questions = spark.range(4_500).select(F.col("id").alias("question_id"), F.lit(1).alias("top_k"),
+                                          F.when(F.col("id") % 2 == 0, "refund please").otherwise("parcel").alias("question"))
+    hits = vectors.retrieve_top_k(questions, cf.mapInPandas(counted, cf.schema))
+    assert read.value == 2  # by the search, before the hits get their texts
+    assert {(row.question_id % 2, row.conversation_id) for row in hits.collect()} == {(0, 1), (1, 2)} and hits.count() == 4_500
+
+
 def test_stored_vectors_are_searched_with_their_model(spark):
     cf = conversations(spark).unionByName(spark.createDataFrame(
         [(90, "Other", ""), (91, "Other", None)], "conversation_id long, intent string, full_text string"))
