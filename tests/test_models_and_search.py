@@ -53,6 +53,23 @@ def test_planted_clusters_are_recovered(spark):
     assert names["g2"] == "Refund Seekers" and names["g1"] == "High Complaint Customers"
 
 
+def test_more_starts_share_the_passes_over_the_customers(spark):
+    rows = [(f"c{i}", i * 37 % 101, (i * 53 % 97) / 97, (i * 71 % 89) / 89, i * 29 % 83 / 2.0, i * 31 % 79 / 3.0, i * 43 % 73, i * 47 % 71)
+            for i in range(600)]
+    z = segments.standardize_features(customers(spark, rows)).persist()
+
+    def jobs_of(restarts):
+        first = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        inertia = segments.fit_segments(z, restarts=restarts).assignments.first().inertia
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - first, inertia
+
+    (jobs_of_one, one), (jobs_of_nine, nine) = jobs_of(1), jobs_of(9)
+    z.unpersist()
+    assert nine <= one * (1 + 1e-9)
+    # Picking a start takes a few jobs; moving it to its place takes none of its own.
+    assert (jobs_of_nine - jobs_of_one) / 8 < 15
+
+
 def test_name_segments_rules_with_medians(spark):
     profiles = spark.createDataFrame(
         [(0, 1, 1.0, 0.5, 0.0, 2.0, 1.0, 0.0, 0.0), (1, 1, 1.0, -0.5, 0.0, 2.0, 1.0, 5.0, 0.0),
