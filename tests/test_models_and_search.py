@@ -70,6 +70,21 @@ def test_more_starts_share_the_passes_over_the_customers(spark):
     assert (jobs_of_nine - jobs_of_one) / 8 < 15
 
 
+def test_starts_are_picked_in_shared_passes(spark):
+    # Four different customers, many times over: any start that picks all four stands at its goal.
+    kinds = [(1, 0.5, 0.0, 2.0, 30.0, 0, 0), (9, -0.5, 0.1, 5.0, 90.0, 7, 0), (3, 0.1, 0.4, 4.0, 60.0, 1, 3), (5, 0.2, 0.2, 9.0, 10.0, 2, 1)]
+    z = segments.standardize_features(customers(spark, [(f"c{i}", *kinds[i % 4]) for i in range(80)])).persist()
+
+    def jobs_of(restarts):
+        first = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        rows = segments.fit_segments(z, restarts=restarts).assignments.collect()
+        assert len({r.segment for r in rows}) == 4 and rows[0].inertia == pytest.approx(0.0, abs=1e-9)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - first
+
+    assert jobs_of(1) == jobs_of(9)
+    z.unpersist()
+
+
 def test_name_segments_rules_with_medians(spark):
     profiles = spark.createDataFrame(
         [(0, 1, 1.0, 0.5, 0.0, 2.0, 1.0, 0.0, 0.0), (1, 1, 1.0, -0.5, 0.0, 2.0, 1.0, 5.0, 0.0),
