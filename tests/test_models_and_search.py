@@ -178,6 +178,20 @@ def test_texts_are_read_once_for_thousands_of_questions(spark):
     assert {(row.question_id % 2, row.conversation_id) for row in hits.collect()} == {(0, 1), (1, 2)} and hits.count() == 4_500
 
 
+def test_questions_that_ask_the_same_are_searched_once(spark, monkeypatch):
+    searched, search = [], vectors._search_words
+    monkeypatch.setattr(vectors, "_search_words", lambda block: searched.extend(block) or search(block))
+    # Made-up logged questions: the same words in another order and case, with different k.
+    q = spark.createDataFrame([(1, "late parcel", 1), (2, "Parcel late", 3), (3, "late parcel", 2), (4, "refund", 2)],
+                              "question_id long, question string, top_k int")
+    hits = vectors.retrieve_top_k(q, conversations(spark)).groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "conversation_id", "score"))).alias("hits"))
+    found = {row.question_id: row.hits for row in hits.collect()}
+    assert len(searched) == 2
+    assert {question: len(rows) for question, rows in found.items()} == {1: 1, 2: 3, 3: 2, 4: 2}
+    assert found[1] == found[2][:1] and found[3] == found[2][:2]
+
+
 def test_stored_vectors_are_searched_with_their_model(spark):
     cf = conversations(spark).unionByName(spark.createDataFrame(
         [(90, "Other", ""), (91, "Other", None)], "conversation_id long, intent string, full_text string"))
