@@ -206,3 +206,10 @@ def test_lookup_tables_find_their_keys_and_no_others(spark):
     rows = spark.range(80).select("id", table.lookup(F.concat(F.lit("word"), F.col("id").cast("string"))).alias("found"))
     assert {row.id: row.found for row in rows.collect()} == {i: i if i < 40 else None for i in range(80)}
     assert rows.select(LookupTable({}, "int").lookup(F.lit("word")).alias("found")).first().found is None
+
+
+def test_link_ids_written_as_numbers_or_otherwise(spark):
+    cells = {"12": 12, "-3": -3, "12,x": 12, "012": 12, "+5": 5, " 7 ,8": 7, "12.9": 12, "\x007": None, "1e3": None, ",4": None,
+             "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "": None, "NaN": None}
+    df = spark.createDataFrame(list(cells.items()), "cell string, expected long")
+    assert {row.cell: row.id for row in df.select("cell", tx.first_link_id("cell").alias("id")).collect()} == cells
