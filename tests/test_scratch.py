@@ -42,3 +42,11 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(Session())
+
+
+def test_staged_texts_take_little_space(spark, tmp_path):
+    texts = spark.range(0, 20_000, 1, 1).selectExpr("concat('your parcel ', sha2(string(id), 256), ' is on its way') as text")
+    texts.write.parquet(str(tmp_path / "plain"))
+    assert stage(texts, str(tmp_path / "staged")).count() == 20_000
+    plain, staged = (sum(part.stat().st_size for part in (tmp_path / name).glob("*.parquet")) for name in ("plain", "staged"))
+    assert staged < 0.7 * plain
